@@ -69,8 +69,9 @@ def decode_order_messages(raw: DataFrame) -> DataFrame:
     user_text = F.col("_j.userId")
     user = user_text.try_cast("bigint")
     cols = [_typed(F.col(f"_j.`{name}`"), name, kind).alias(name) for name, kind in ORDER_FIELDS]
+    keep = [c for c in raw.columns if c not in ORDER_COLUMNS]
     out = parsed.select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", *cols,
+        *keep, *cols,
         F.when(~is_object, F.lit("bad_json"))
         .when(user_text.isNotNull() & (user.isNull() | (user < 0)), F.lit("bad_user"))
         .alias("_reason0"),
