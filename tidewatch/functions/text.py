@@ -36,7 +36,7 @@ def redact(text: Column) -> tuple[Column, Column]:
 
 # Literals masked when grouping database statements by shape.
 SQL_STRING_LITERAL = r"'(?:[^']|'')*'"
-SQL_NUMBER_LITERAL = r"(?<![\w.])\d+(?:\.\d+)?(?![\w.])"
+SQL_NUMBER_LITERAL = r"\b\d+(?:\.\d+)?\b"
 
 
 def statement_shape(statement: Column) -> Column:
