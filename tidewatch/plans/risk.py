@@ -259,3 +259,35 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal with the user's risk features as known at its time."""
     spine = m.withdrawals(read_table(spark, data_dir, "transfers")).select("event_id", "user_id", "event_time", "amount")
     return features_as_of(spine, risk_profile(order_events(spark, data_dir)))
+
+
+# Feature caps and weights of the token risk score.
+TOKEN_SCORE_CAPS = {"price_range": 0.2, "neg_share": 1.0, "rel_spread": 0.01}
+TOKEN_SCORE_WEIGHTS = {"price_range": 1.0, "neg_share": 1.0, "rel_spread": 1.0}
+
+
+def token_scores(trades: DataFrame, sentiment: DataFrame, books: DataFrame, caps=TOKEN_SCORE_CAPS, weights=TOKEN_SCORE_WEIGHTS, quote: str = "USDT") -> DataFrame:
+    """Score each symbol-day from 0 to 100 from three daily rollups joined after aggregation:
+    price range (high - low) / low of taker legs, the negative share of buzz and the mean
+    relative spread of book snapshots; each feature is capped before the weighted mean."""
+    from tidewatch.plans.books import daily_spread
+    from tidewatch.plans.market import bars
+    from tidewatch.plans.social import buzz
+
+    daily = bars(trades, "1 day").select(
+        "symbol", F.to_date("bucket").alias("day"), F.try_divide(F.col("high") - F.col("low"), F.col("low")).alias("price_range")
+    )
+    b = buzz(sentiment, "1 day").select(
+        F.concat(F.col("token_symbol"), F.lit(quote)).alias("symbol"), F.to_date("bucket").alias("day"),
+        F.try_divide(F.col("neg_buzz").cast("double"), (F.col("neg_buzz") + F.col("neu_buzz") + F.col("pos_buzz")).cast("double")).alias("neg_share"),
+    )
+    joined = daily.join(b, ["symbol", "day"], "full").join(daily_spread(books), ["symbol", "day"], "full")
+    feats = {k: F.col(k) for k in ("price_range", "neg_share", "rel_spread")}
+    return joined.withColumn("score", capped_score(feats, caps, weights)).select("symbol", "day", "price_range", "neg_share", "rel_spread", "score")
+
+
+def token_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily 0-100 token risk score from price range, negative buzz share and spread."""
+    from tidewatch.plans.social import scored_posts
+
+    return token_scores(read_table(spark, data_dir, "trades"), scored_posts(spark, data_dir), read_table(spark, data_dir, "book_updates"))
