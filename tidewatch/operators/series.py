@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_point(df: DataFrame, series: Sequence[str], time_col: str, value_col: str, chunk: str = "day") -> DataFrame:
-    """``df`` with ``prev_time`` and ``prev_value``: the series' previous point by time (NULL for its first)."""
-    c = F.date_trunc(chunk, F.col(time_col))
+def previous_point(
+    df: DataFrame, series: Sequence[str], time_col: str, value_col: str, chunk: str = "day", chunk_time: str | None = None
+) -> DataFrame:
+    """``df`` with ``prev_time`` and ``prev_value``: the series' previous point by ``time_col``
+    (NULL for its first).  ``time_col`` may be a struct of ordering keys; ``chunk_time``
+    then names the timestamp that picks the chunk."""
+    c = F.date_trunc(chunk, F.col(chunk_time or time_col))
     data = df.withColumn("_chunk", c)
     w = Window.partitionBy(*series, "_chunk").orderBy(time_col)
     local = data.withColumn("_pt", F.lag(time_col).over(w)).withColumn("_pv", F.lag(value_col).over(w))
