@@ -141,3 +141,50 @@ def replay_records(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
 def rejected_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Quarantine: landed documents that do not parse."""
     return parse_log_documents(docs, doc_col).filter(~F.col("doc_ok")).drop("_doc", "doc_ok")
+
+
+_SPAN = (
+    "struct<traceId: string, spanId: string, parentSpanId: string, name: string, kind: string, "
+    "startTimeUnixNano: string, endTimeUnixNano: string, attributes: " + KEY_VALUE_LIST + ", "
+    "status: struct<code: string, message: string>>"
+)
+TRACE_DOCUMENT = (
+    "resourceSpans array<struct<resource: struct<attributes: " + KEY_VALUE_LIST + ">, "
+    "scopeSpans: array<struct<scope: struct<name: string>, spans: array<" + _SPAN + ">>>>>, "
+    f"{_CORRUPT} string"
+)
+# OTLP enum numbers and the names stored in the trace table.
+SPAN_KINDS = ("SPAN_KIND_UNSPECIFIED", "SPAN_KIND_INTERNAL", "SPAN_KIND_SERVER", "SPAN_KIND_CLIENT", "SPAN_KIND_PRODUCER", "SPAN_KIND_CONSUMER")
+STATUS_CODES = ("STATUS_CODE_UNSET", "STATUS_CODE_OK", "STATUS_CODE_ERROR")
+
+
+def _enum_name(value: Column, names: tuple[str, ...]) -> Column:
+    by_number = F.element_at(F.array(*[F.lit(n) for n in names]), value.try_cast("int") + 1)
+    return F.when(value.rlike(r"^\d+$"), by_number).otherwise(value)
+
+
+def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """One span row per span of each parseable OTLP/JSON trace document; Duration is
+    end - start in nanoseconds.  No other transform is applied."""
+    parsed = docs.withColumn("_doc", F.from_json(F.col(doc_col), TRACE_DOCUMENT, {"columnNameOfCorruptRecord": _CORRUPT}))
+    ok = F.ltrim(F.col(doc_col)).startswith("{") & F.col(f"_doc.{_CORRUPT}").isNull()
+    rs = parsed.filter(ok).select(F.explode("_doc.resourceSpans").alias("rs"))
+    res = rs.select(key_values_to_map("rs.resource.attributes").alias("ResourceAttributes"), F.explode("rs.scopeSpans").alias("ss"))
+    spans = res.select("ResourceAttributes", F.explode("ss.spans").alias("s"))
+    start = F.col("s.startTimeUnixNano").try_cast("long")
+    end = F.col("s.endTimeUnixNano").try_cast("long")
+    return spans.select(
+        F.timestamp_micros(F.floor(start / F.lit(1000)).cast("long")).alias("Timestamp"),
+        start.alias("time_unix_nano"),
+        F.coalesce(F.col("s.traceId"), F.lit("")).alias("TraceId"),
+        F.coalesce(F.col("s.spanId"), F.lit("")).alias("SpanId"),
+        F.coalesce(F.col("s.parentSpanId"), F.lit("")).alias("ParentSpanId"),
+        F.coalesce(F.col("s.name"), F.lit("")).alias("SpanName"),
+        _enum_name(F.coalesce(F.col("s.kind"), F.lit("0")), SPAN_KINDS).alias("SpanKind"),
+        F.coalesce(F.element_at(F.col("ResourceAttributes"), F.lit("service.name")), F.lit("")).alias("ServiceName"),
+        (end - start).alias("Duration"),
+        _enum_name(F.coalesce(F.col("s.status.code"), F.lit("0")), STATUS_CODES).alias("StatusCode"),
+        F.coalesce(F.col("s.status.message"), F.lit("")).alias("StatusMessage"),
+        "ResourceAttributes",
+        key_values_to_map("s.attributes").alias("SpanAttributes"),
+    )
