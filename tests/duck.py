@@ -20,8 +20,6 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -33,12 +31,40 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    def k(v):
+        if isinstance(v, float):
+            return ("f", "nan" if math.isnan(v) else float(f"{v:.4g}"))
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return (type(v).__name__, repr(v))
+
+    return repr(tuple(k(v) for v in row))
+
+
 def normalized(records) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def same(a, b) -> bool:
+    """Equal values, floats within a relative 1e-9 (NaN equal to NaN)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def mismatches(got: list, expected: list) -> list:
+    if len(got) != len(expected):
+        return [("row counts", len(got), len(expected))]
+    return [(g, e) for g, e in zip(got, expected) if not same(g, e)]
 
 
 def compare(df, con, sql_name: str) -> tuple[list, list, list, list]:
-    """(spark rows, duckdb rows, spark columns, duckdb columns), normalized."""
+    """(spark rows, duckdb rows, spark columns, duckdb columns), normalized and sorted alike."""
     rel = con.execute(load_sql(sql_name))
     dcols = [d[0] for d in rel.description]
     return normalized(df.collect()), normalized(rel.fetchall()), df.columns, dcols

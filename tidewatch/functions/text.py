@@ -50,3 +50,8 @@ def word_count(text: Column) -> Column:
     """Number of white-space-separated words (0 for empty or NULL text)."""
     t = collapse_whitespace(F.coalesce(text, F.lit("")))
     return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, " "))).cast("bigint")
+
+
+def strip(text: Column) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` only removes spaces)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

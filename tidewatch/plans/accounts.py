@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.text import strip
 from tidewatch.operators.intervals import band_join
 from tidewatch.operators.windows import CHUNK, chunk_partition, own_rows, with_lookback_chunks
 from tidewatch.sources import market as m
@@ -28,7 +29,7 @@ def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_logins(logins: DataFrame) -> DataFrame:
     """Logins counted once per event_id, with a trimmed lower-case IP; NULL or blank IPs dropped."""
-    ip = F.lower(F.trim(F.col("ip")))
+    ip = F.lower(strip(F.col("ip")))
     return logins.dropDuplicates(["event_id"]).withColumn("ip", ip).filter(F.col("ip").isNotNull() & (F.col("ip") != ""))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.text import strip
 from tidewatch.operators.intervals import band_join
 from tidewatch.sources import market as m
 from tidewatch.sources.tables import read_table
@@ -141,7 +142,7 @@ def latest_state(user_orders: DataFrame) -> DataFrame:
     A single ``max`` over a struct whose leading fields are the ordering keys;
     it aggregates partially before the shuffle.
     """
-    status = F.upper(F.trim(F.col("status")))
+    status = F.upper(strip(F.col("status")))
     rank = F.array_position(F.array(*[F.lit(s) for s in m.ORDER_STATUSES]), status)
     latest = F.max(
         F.struct(

@@ -1,41 +1,2 @@
--- Accepted order messages, decoded independently of Spark (DuckDB dialect).
--- One row per message whose value is one JSON object with a parseable time and
--- a userId in 0..2^63-1; missing numbers become 0 and missing strings ''.
-SELECT
-    topic, kafka_partition, kafka_offset, kafka_ts, value,
-    coalesce(json_extract_string(value, '$.orderId'), '') AS orderId,
-    coalesce(TRY_CAST(json_extract_string(value, '$.userId') AS BIGINT), 0) AS userId,
-    coalesce(json_extract_string(value, '$.symbol'), '') AS symbol,
-    json_extract_string(value, '$.engineAction') AS engineAction,
-    coalesce(json_extract_string(value, '$.engineSide'), '') AS engineSide,
-    coalesce(json_extract_string(value, '$.engineType'), '') AS engineType,
-    coalesce(json_extract_string(value, '$.engineStop'), '') AS engineStop,
-    coalesce(TRY_CAST(json_extract_string(value, '$.enginePrice') AS DOUBLE), 0) AS enginePrice,
-    coalesce(TRY_CAST(json_extract_string(value, '$.engineAmount') AS DOUBLE), 0) AS engineAmount,
-    coalesce(TRY_CAST(json_extract_string(value, '$.engineFunds') AS DOUBLE), 0) AS engineFunds,
-    coalesce(TRY_CAST(json_extract_string(value, '$.engineStopPrice') AS DOUBLE), 0) AS engineStopPrice,
-    coalesce(TRY_CAST(json_extract_string(value, '$.fee') AS DOUBLE), 0) AS fee,
-    coalesce(TRY_CAST(json_extract_string(value, '$.feeAssetId') AS BIGINT), 0) AS feeAssetId,
-    coalesce(TRY_CAST(json_extract_string(value, '$.quoteAssetId') AS BIGINT), 0) AS quoteAssetId,
-    TRY_CAST(json_extract_string(value, '$.leverage') AS BIGINT) AS leverage,
-    coalesce(TRY_CAST(json_extract_string(value, '$.marginAmount') AS DOUBLE), 0) AS marginAmount,
-    ts AS "timestamp"
-FROM (
-    SELECT *, date_trunc('second', CASE
-        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})')
-            THEN TRY_CAST(t AS TIMESTAMPTZ)::TIMESTAMP
-        WHEN regexp_full_match(t, '\d{10}') THEN to_timestamp(t::BIGINT)::TIMESTAMP
-        WHEN regexp_full_match(t, '\d{13}') THEN epoch_ms(t::BIGINT)
-        WHEN regexp_full_match(t, '\d{14}') THEN try_strptime(t, '%Y%m%d%H%M%S')
-        WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%d/%m/%Y %H:%M:%S')
-        WHEN regexp_full_match(t, '[A-Za-z]{3}, \d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} GMT') THEN try_strptime(t, '%a, %d %b %Y %H:%M:%S GMT')
-    END) AS ts
-    FROM (
-        SELECT *, trim(json_extract_string(value, '$.timestamp')) AS t
-        FROM order_messages
-        WHERE json_valid(value) AND json_type(value) = 'OBJECT'
-    )
-)
-WHERE ts IS NOT NULL
-  AND (json_extract_string(value, '$.userId') IS NULL
-       OR TRY_CAST(json_extract_string(value, '$.userId') AS BIGINT) >= 0)
+-- Accepted order messages (see orders_checked.sql), DuckDB dialect.
+SELECT * EXCLUDE (accepted) FROM {orders_checked} WHERE accepted

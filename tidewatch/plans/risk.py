@@ -146,7 +146,7 @@ def health(raw: DataFrame) -> DataFrame:
     """Rows, rejects and arrival lag per topic and day, with per-topic and overall totals (a rollup)."""
     decoded = decode_order_messages(raw)
     ok = F.col("reject_reason").isNull()
-    lag = F.when(ok, F.unix_micros("kafka_ts") / F.lit(1e6) - F.unix_micros("timestamp") / F.lit(1e6))
+    lag = F.when(ok, (F.unix_micros("kafka_ts") - F.unix_micros("timestamp")) / F.lit(1e6))
     return (
         decoded.select("topic", F.to_date("kafka_ts").alias("day"), ok.alias("ok"), lag.alias("lag_s"))
         .rollup("topic", "day")

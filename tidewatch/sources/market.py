@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.text import strip
+
 # Trade side names and their stored codes.
 SIDE_CODES = {"BUY": 1, "SELL": 2}
 # Order states in lifecycle order; a later state wins ties between events.
@@ -25,7 +27,7 @@ USER_ORDER_COLUMNS = [
 
 
 def normalized_side(side: Column) -> Column:
-    return F.upper(F.trim(side))
+    return F.upper(strip(side))
 
 
 def _trade_reason(df: DataFrame) -> Column:
@@ -52,7 +54,7 @@ def trade_rejects(trades: DataFrame) -> DataFrame:
 
 
 def _user_order_reason(df: DataFrame) -> Column:
-    status = F.upper(F.trim(F.col("status")))
+    status = F.upper(strip(F.col("status")))
     return (
         F.when(F.col("side").isNull() | ~F.col("side").isin(*SIDE_CODES), F.lit("unknown_side"))
         .when(status.isNull() | ~status.isin(*ORDER_STATUSES), F.lit("unknown_status"))
@@ -63,7 +65,7 @@ def _user_order_reason(df: DataFrame) -> Column:
 def ingest_user_orders(orders: DataFrame) -> DataFrame:
     """Order state events with a known side and status (status upper-cased) and a fill within [0, quantity]."""
     return orders.filter(_user_order_reason(orders).isNull()).withColumn(
-        "status", F.upper(F.trim(F.col("status")))
+        "status", F.upper(strip(F.col("status")))
     ).select(*USER_ORDER_COLUMNS)
 
 
@@ -72,7 +74,7 @@ def user_order_rejects(orders: DataFrame) -> DataFrame:
 
 
 def _kind(kind: Column) -> Column:
-    k = F.lower(F.trim(kind))
+    k = F.lower(strip(kind))
     return F.when(k == "withdraw", F.lit("withdrawal")).otherwise(k)
 
 
