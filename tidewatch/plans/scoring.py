@@ -1,8 +1,10 @@
 """Sentiment scoring and post embeddings with Spark ML.
 
-The scorer is a multinomial naive Bayes model over hashed word counts, trained
-from posts that already carry a label.  Training and scoring are distributed
-Spark ML stages (tokenize, hash, fit, transform); nothing leaves the JVM.
+The scorer is a linear regression from hashed word counts to the sentiment
+score, trained on posts that already carry a score and label; a post's label
+follows from its predicted score with the bands of the label vocabulary.
+Training and scoring are distributed Spark ML stages (tokenize, hash, fit,
+transform); nothing leaves the JVM.
 Embeddings are L2-normalized hashed term frequencies: cheap, deterministic and
 offline, and only computed for the top posts of each token and minute.
 """
@@ -10,8 +12,8 @@ offline, and only computed for the top posts of each token and minute.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +22,18 @@ from tidewatch.functions.text import word_count
 from tidewatch.plans.social import distinct_posts, top_posts
 from tidewatch.sources.social import BUZZ_LABELS
 
-# Class index of each label in the model.
-LABEL_INDEX = {"NEG": 0.0, "NEU": 1.0, "POS": 2.0}
+# Score bands of the label vocabulary: NEG below -0.15, POS above 0.15, NEU in between.
+NEUTRAL_BAND = 0.15
+LABELS = ("NEG", "NEU", "POS")
 HASH_FEATURES = 1 << 18
 EMBED_DIM = 64
+# Words are runs of letters and digits; cashtags, hashtags and handles keep their sign.
+WORD_SPLIT = r"[^\p{L}\p{N}$#@_]+"
 
 
 def _features(num_features: int = HASH_FEATURES) -> list:
     return [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\s+", toLowercase=True),
+        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
     ]
 
@@ -37,23 +42,27 @@ def _with_text(posts: DataFrame) -> DataFrame:
     return posts.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
 
 
-def train_scorer(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the scorer on posts whose ``sentiment_label`` is NEG, NEU or POS."""
-    idx = F.element_at(F.create_map(*[x for k, v in LABEL_INDEX.items() for x in (F.lit(k), F.lit(v))]), F.col("sentiment_label"))
-    train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABEL_INDEX))).withColumn("label", idx)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[*_features(), nb]).fit(train)
+def train_scorer(labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
+    """Fit the scorer on posts with a NEG, NEU or POS label and a score."""
+    train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABELS) & F.col("sentiment_score").isNotNull())).withColumn(
+        "label", F.col("sentiment_score").cast("double")
+    )
+    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
+    return Pipeline(stages=[*_features(), lr]).fit(train)
+
+
+def label_for(score) -> F.Column:
+    return F.when(score < -NEUTRAL_BAND, F.lit("NEG")).when(score > NEUTRAL_BAND, F.lit("POS")).otherwise(F.lit("NEU"))
 
 
 def apply_scorer(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Adds ``label`` (NEG, NEU, POS), ``score`` = P(POS) - P(NEG) in [-1, 1] and ``tokens``."""
-    names = F.array(*[F.lit(k) for k in sorted(LABEL_INDEX, key=LABEL_INDEX.get)])
+    """Adds ``label`` (NEG, NEU, POS), ``score`` in [-1, 1] and ``tokens`` (white-space-separated words)."""
     scored = model.transform(_with_text(posts))
-    prob = vector_to_array(F.col("probability"))
+    pred = F.col("prediction")
     return scored.select(
         *posts.columns,
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("label"),
-        (prob[int(LABEL_INDEX["POS"])] - prob[int(LABEL_INDEX["NEG"])]).alias("score"),
+        label_for(pred).alias("label"),
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pred)).alias("score"),
         word_count(F.col("text")).alias("tokens"),
     )
 
@@ -73,7 +82,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed(posts: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
     """Adds ``embedding`` (array<float>, unit length) from hashed term frequencies."""
     stages = [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\s+", toLowercase=True),
+        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=dim),
         Normalizer(inputCol="_tf", outputCol="_unit", p=2.0),
     ]
