@@ -18,10 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the landed Parquet files of ``table`` (``<folder>/<table>.parquet`` or a
-    folder of such files) with the table's declared schema."""
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
+    """Stream the landed Parquet files of ``table`` (``<folder>/<table>*.parquet``) with
+    the table's declared schema; files landing later are picked up by later batches."""
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
