@@ -12,7 +12,7 @@ offline, and only computed for the top posts of each token and minute.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +25,19 @@ from tidewatch.sources.social import BUZZ_LABELS
 # Score bands of the label vocabulary: NEG below -0.15, POS above 0.15, NEU in between.
 NEUTRAL_BAND = 0.15
 LABELS = ("NEG", "NEU", "POS")
-HASH_FEATURES = 1 << 18
+# Vocabulary of the scorer: words in at least MIN_DOCS posts, at most VOCABULARY of the most frequent.
+# A small exact vocabulary lets the regression use the one-pass normal-equation solver.
+MIN_DOCS = 3
+VOCABULARY = 1024
 EMBED_DIM = 64
 # Words are runs of letters and digits; cashtags, hashtags and handles keep their sign.
 WORD_SPLIT = r"[^\p{L}\p{N}$#@_]+"
 
 
-def _features(num_features: int = HASH_FEATURES) -> list:
+def _features() -> list:
     return [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
+        CountVectorizer(inputCol="_words", outputCol="features", minDF=MIN_DOCS, vocabSize=VOCABULARY),
     ]
 
 
@@ -47,7 +50,7 @@ def train_scorer(labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
     train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABELS) & F.col("sentiment_score").isNotNull())).withColumn(
         "label", F.col("sentiment_score").cast("double")
     )
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
+    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal")
     return Pipeline(stages=[*_features(), lr]).fit(train)
 
 

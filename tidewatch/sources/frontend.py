@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.fence import fenced
+
 _ITEM = "event_time string, session_id string, user_id string, event_type string, element string, properties string, metadata string, _bad string"
 ACTION_COLUMNS = ["event_time", "session_id", "user_id", "event_type", "element", "properties", "metadata"]
 
@@ -32,7 +34,7 @@ def decode_actions(batches: DataFrame) -> DataFrame:
         .when(F.col("_a.session_id").isNull(), F.lit("no_session"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return parsed.filter(F.col("_ok") | F.col("_item").isNull()).select(
+    return fenced(parsed.filter(F.col("_ok") | F.col("_item").isNull()).select(
         "batch_id", "received_at",
         ts.alias("event_time"),
         F.col("_a.session_id").alias("session_id"),
@@ -43,7 +45,7 @@ def decode_actions(batches: DataFrame) -> DataFrame:
         F.col("_a.metadata").alias("metadata"),
         reason.alias("reject_reason"),
         F.when(~F.col("_ok"), F.col("payload")).otherwise(F.col("_item")).alias("raw"),
-    ).filter(~(F.col("_ok") & F.col("_item").isNull()) | F.col("reject_reason").isNotNull())
+    )).filter(~(F.col("_ok") & F.col("_item").isNull()) | F.col("reject_reason").isNotNull())
 
 
 def ingest_frontend_actions(batches: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.fence import fenced
 from tidewatch.functions.times import parse_mixed_timestamp
 
 CREATE_TOPIC = "futures.order.create.event"
@@ -76,10 +77,10 @@ def decode_order_messages(raw: DataFrame) -> DataFrame:
         .when(user_text.isNotNull() & (user.isNull() | (user < 0)), F.lit("bad_user"))
         .alias("_reason0"),
     )
-    return out.withColumn(
+    return fenced(out.withColumn(
         "reject_reason",
         F.coalesce(F.col("_reason0"), F.when(F.col("timestamp").isNull(), F.lit("bad_time"))),
-    ).drop("_reason0")
+    ).drop("_reason0"))
 
 
 def ingest_orders(raw: DataFrame) -> DataFrame:

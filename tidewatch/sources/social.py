@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.fence import fenced
+
 # Sentiment labels of the topic and their numeric codes.
 LABEL_CODES = {"NEG": -1, "NEU": 0, "POS": 1}
 # Labels of the enriched social_buzz table, in the same order.
@@ -45,7 +47,7 @@ def decode_sentiment_messages(raw: DataFrame) -> DataFrame:
     )
     code = F.element_at(F.create_map(*[x for k, v in LABEL_CODES.items() for x in (F.lit(k), F.lit(v))]), label)
     keep = [c for c in raw.columns if c not in _FIELDS]
-    return p.select(
+    return fenced(p.select(
         *keep,
         F.col("_j.post_id").alias("post_id"),
         F.col("_j.source").alias("source"),
@@ -61,7 +63,7 @@ def decode_sentiment_messages(raw: DataFrame) -> DataFrame:
     ).withColumn(
         "status",
         F.when(F.col("reject_reason").isNull(), F.lit("scored")).when(F.col("reject_reason") == "unscored", F.lit("unscored")),
-    )
+    ))
 
 
 SENTIMENT_COLUMNS = ["source", "token_symbol", "event_time", "text", "sentiment_score", "sentiment_label", "label_code", "buzz"]

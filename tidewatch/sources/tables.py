@@ -33,10 +33,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Landed tables whose rows are raw text decoded row by row (JSON payloads and documents).
+RAW_TEXT_TABLES = ("order_messages", "sentiment_messages", "frontend_batches", "ticker_frames", "otel_log_docs")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table from ``data_dir``."""
+    """Read one landed table from ``data_dir``.
+
+    Raw-text tables feed CPU-heavy decoders.  When their scan yields fewer
+    partitions than the session's parallelism (a few large row groups), the
+    rows are spread round-robin so every core decodes; a large input already
+    has more scan splits than cores and is left as it is.
+    """
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in RAW_TEXT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism, only when under-partitioned."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.fence import fenced
 from tidewatch.functions.times import floor_epoch_millis_to_seconds
 
 # Item keys and the columns they fill.
@@ -48,7 +49,7 @@ def decode_tick_items(frames: DataFrame) -> DataFrame:
         .when(mm["s"].isNull() | e_ms.isNull(), F.lit("missing_key"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return with_m.select(
+    return fenced(with_m.select(
         "received_at",
         mm["s"].alias("symbol"),
         floor_epoch_millis_to_seconds(e_ms).alias("event_time"),
@@ -57,7 +58,7 @@ def decode_tick_items(frames: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("trade_count"),
         F.col("item").alias("payload"),
         reason.alias("reject_reason"),
-    )
+    ))
 
 
 def ingest_ticks(frames: DataFrame) -> DataFrame:
