@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.sessions import gap_parts
 from tidewatch.plans import accounts, logs, market, risk, social
-from tidewatch.session import scratch_path
+from tidewatch.session import checkpoint_root, scratch_path
 from tidewatch.sources import sinks
 from tidewatch.sources.tables import CONTRACTS, read_table
 
@@ -113,8 +113,14 @@ def incidents(alerts: DataFrame, quiet_s: int = 3600, escalate_after: int = 3) -
 
 
 def suppress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert incidents: repeats within an hour folded, escalated from three repeats."""
-    return incidents(union_alerts(spark, data_dir))
+    """Alert incidents: repeats within an hour folded, escalated from three repeats.
+
+    The alert table is materialized in the shared checkpoint folder first: the
+    folding reads it twice, and alerts are few compared with the feeds they
+    come from.
+    """
+    checkpoint_root(spark)
+    return incidents(union_alerts(spark, data_dir).checkpoint())
 
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

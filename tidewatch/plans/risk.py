@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources.orders import CANCEL_TOPIC, CREATE_TOPIC, decode_order_messages, distinct_messages
+from tidewatch.sources.orders import CANCEL_TOPIC, CREATE_TOPIC, decode_order_messages, message_identity
 from tidewatch.operators.asof import asof_join
 from tidewatch.sources import market as m
 from tidewatch.sources.tables import read_table
 
 
 def order_events(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Accepted order messages with their topic; redeliveries counted once when ``distinct``."""
+    """Accepted order messages with their topic; redeliveries counted once when ``distinct``.
+
+    Messages are decoded first and deduplicated afterwards on a SHA-256 of
+    (topic, value), so the deduplication shuffle carries the hash and the
+    decoded columns later steps use, not the JSON payload.
+    """
     raw = read_table(spark, data_dir, "order_messages").select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
-    if distinct:
-        raw = distinct_messages(raw)
-    return decode_order_messages(raw).filter(F.col("reject_reason").isNull())
+    decoded = decode_order_messages(raw).filter(F.col("reject_reason").isNull())
+    if not distinct:
+        return decoded
+    return decoded.withColumn("_msg", message_identity(F.col("topic"), F.col("value"))).dropDuplicates(["_msg"]).drop("_msg")
 
 
 def risk_profile(orders: DataFrame) -> DataFrame:
@@ -25,7 +31,9 @@ def risk_profile(orders: DataFrame) -> DataFrame:
 
     ``orders`` needs ``topic`` plus the decoded order columns.  One aggregate
     with partial (map-side) aggregation, so a hot user only sends one partial
-    row per task and day through the shuffle.
+    row per task and day through the shuffle.  Distinct symbols are a set per
+    user-day (bounded by the symbols listed), which keeps the aggregate a single
+    hash aggregate instead of Spark's two-shuffle distinct rewrite.
     """
     is_create = F.col("topic") == F.lit(CREATE_TOPIC)
     is_cancel = F.col("topic") == F.lit(CANCEL_TOPIC)
@@ -41,7 +49,7 @@ def risk_profile(orders: DataFrame) -> DataFrame:
             F.sum("fee").alias("fees"),
             F.sum(F.when(is_create, F.col("marginAmount"))).alias("margin"),
             F.max(F.when(is_create, F.col("leverage"))).alias("max_leverage"),
-            F.count_distinct("symbol").alias("symbols"),
+            F.size(F.collect_set("symbol")).cast("bigint").alias("symbols"),
         )
         .withColumn("cancel_ratio", F.try_divide(F.col("cancels").cast("double"), (F.col("creates") + F.col("cancels")).cast("double")))
         .select("userId", "day", "creates", "cancels", "cancel_ratio", "notional", "fees", "margin", "max_leverage", "symbols")
