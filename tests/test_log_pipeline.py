@@ -118,3 +118,31 @@ def test_pretty_printed_and_truncated_documents(spark):
     docs = spark.createDataFrame([(good,), (bad,)], "doc string")
     assert ingest_otlp_logs(docs).count() == 1
     assert rejected_documents(docs).count() == 1
+
+
+def test_attribute_query_and_csv_export(spark, tmp_path):
+    from tidewatch.plans.logs import attribute_query
+    from tidewatch.sources.sinks import export_csv
+
+    recs = [
+        record('say "hi" {"k": 1}', 2, attributes={"b": "2", "a": "1"}),
+        record("first", 1),
+        record("out of range", 3),
+    ]
+    docs = spark.createDataFrame([(document(recs, service="wallet", resource={"deployment.environment": "prod"}),)], "doc string")
+    from tidewatch.sources.otlp import ingest_otlp_logs
+
+    logs_df = ingest_otlp_logs(docs).filter("Body != 'out of range'")
+    out = attribute_query(logs_df, {"service.name": "wallet", "deployment.environment": "prod"}, "2030-01-01 00:00:00", "2031-01-01 00:00:00")
+    rows = sorted(out.collect(), key=lambda r: r.seq_no)
+    assert [r.Body for r in rows] == ["first", 'say "hi" {"k": 1}']
+    assert rows[1].attributes_text == "{'a':'1','b':'2','k':'1'}"
+    assert rows[0].resource_text == "{'deployment.environment':'prod','service.name':'wallet'}"
+    missing = attribute_query(logs_df, {"service.name": "wallet", "no.such.key": "x"}, "2030-01-01 00:00:00", "2031-01-01 00:00:00")
+    assert missing.count() == 0
+    path = str(tmp_path / "csv")
+    export_csv(out.orderBy("seq_no").coalesce(1).drop("seq_no"), path)
+    text = "".join(open(f).read() for f in sorted((tmp_path / "csv").glob("part-*")))
+    first = text.splitlines()[0]
+    assert first.startswith("1901999580000000001,") and first.endswith(",\"{'deployment.environment':'prod','service.name':'wallet'}\",\"{}\"")
+    assert '"say ""hi"" {""k"": 1}"' in text.splitlines()[1]

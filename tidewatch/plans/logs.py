@@ -162,3 +162,13 @@ def spans_with_replay(spans: DataFrame, replay: DataFrame) -> DataFrame:
 def correlate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans that share a trace with a session-replay record, and spans that do not."""
     return spans_with_replay(read_table(spark, data_dir, "otel_spans"), route_replay_logs(spark, data_dir))
+
+
+def export_attribute_query(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the attribute query as headerless CSV (strings quoted, numbers bare, maps as
+    sorted ``{'k':'v'}`` text) in ``seq_no`` order, one file; returns the rows written."""
+    from tidewatch.sources.sinks import export_csv
+
+    rows = log_attribute_query(spark, data_dir)
+    export_csv(rows.orderBy("seq_no").coalesce(1).drop("seq_no"), path)
+    return rows
