@@ -164,14 +164,21 @@ ALERT_ROUTES = (
 
 def record_history(spark: SparkSession, enriched: DataFrame, history_path: str, routes=ALERT_ROUTES) -> DataFrame:
     """Append new enriched alerts to the history table and return one outbox payload per
-    destination for them.  Idempotent by alert id: a rerun appends and sends nothing."""
+    destination for them.  Idempotent by alert id: a rerun appends and sends nothing.
+
+    Routes are configuration, so they become a literal rule -> destinations map
+    evaluated per row (no join); ``*`` destinations apply to every rule.
+    """
     new = sinks.append_missing(spark, history_path, enriched, ["alert_id"], CONTRACTS["alerts"])
-    route_df = spark.createDataFrame(list(routes), "rule string, destination string")
-    # Routes are configuration (a handful of rows): broadcast, with the wildcard matched by a condition.
-    dest = new.join(F.broadcast(route_df).withColumnRenamed("rule", "_route_rule"), (F.col("_route_rule") == "*") | (F.col("_route_rule") == F.col("rule")))
-    return dest.select(
-        "alert_id", "destination",
-        F.to_json(F.struct(*[F.col(c) for c in new.columns])).alias("payload"),
+    everyone = [d for r, d in routes if r == "*"]
+    by_rule: dict[str, list[str]] = {}
+    for r, d in routes:
+        if r != "*":
+            by_rule.setdefault(r, []).append(d)
+    specific = F.create_map(*[x for r, ds in by_rule.items() for x in (F.lit(r), F.array(*[F.lit(d) for d in ds]))])
+    dests = F.concat(F.array(*[F.lit(d) for d in everyone]), F.coalesce(F.element_at(specific, F.col("rule")), F.array().cast("array<string>")))
+    return new.select(
+        "alert_id", F.explode(dests).alias("destination"), F.to_json(F.struct(*[F.col(c) for c in new.columns])).alias("payload")
     )
 
 
