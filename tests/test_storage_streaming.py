@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import uuid
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +113,42 @@ def test_live_tail_equals_batch_filter_and_resumes(spark, sf001, tmp_path):
     got = read_view(spark, sink).select(*TAIL_COLUMNS)
     want = ingest_otlp_logs(read_table(spark, sf001, "otel_log_docs")).filter(cond).select(*TAIL_COLUMNS)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_streaming_book_equals_batch_for_shuffled_arrival(spark, sf001, tmp_path):
+    import random
+
+    from tidewatch.plans.books import rebuild
+    from tidewatch.streaming.books import rebuild_stream
+    from tidewatch.streaming.views import landed_stream
+
+    src = pq.read_table(f"{sf001}/book_updates.parquet").to_pandas()
+    src = src.sort_values("event_time").reset_index(drop=True)
+    # Arrival order shuffled within blocks of 20 updates (well inside the watermark delay).
+    order = []
+    for start in range(0, len(src), 20):
+        block = list(range(start, min(start + 20, len(src))))
+        random.Random(start).shuffle(block)
+        order += block
+    shuffled = src.iloc[order].reset_index(drop=True)
+    # A made-up marker far in the future moves the watermark past every real update at the end.
+    marker = shuffled.iloc[[0]].copy()
+    marker["symbol"], marker["seq"], marker["update_type"] = "ZZZFLUSH", -1, "flush"
+    marker["event_time"] = marker["event_time"] + pd.Timedelta(days=365)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    parts = [shuffled.iloc[i: i + 100] for i in range(0, len(shuffled), 100)] + [marker]
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "cp")
+    for i, part in enumerate(parts):
+        pq.write_table(pa.Table.from_pandas(part, schema=pq.read_schema(f"{sf001}/book_updates.parquet"), preserve_index=False),
+                       str(landing / f"book_updates-{i:04d}.parquet"))
+        stream = rebuild_stream(landed_stream(spark, str(landing), "book_updates"), "10 minutes")
+        q = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
+        q.awaitTermination()
+    q = rebuild_stream(landed_stream(spark, str(landing), "book_updates"), "10 minutes").writeStream.format("parquet").option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
+    q.awaitTermination()
+    got = {r.seq: ([(l.price, l.qty) for l in r.bids], [(l.price, l.qty) for l in r.asks]) for r in spark.read.parquet(sink).collect()}
+    want = {r.seq: ([(l.price, l.qty) for l in r.bids], [(l.price, l.qty) for l in r.asks])
+            for r in rebuild(read_table(spark, sf001, "book_updates")).collect()}
+    assert got == want
