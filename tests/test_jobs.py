@@ -142,3 +142,31 @@ def test_scorer_holdout_accuracy(spark, sf001):
     out = scoring.score_sentiment(spark, sf001)
     assert out.filter(((F.col("label") == "NEG") & (F.col("score") >= 0)) | ((F.col("label") == "POS") & (F.col("score") <= 0))).count() == 0
     assert out.count() == posts.count()
+
+
+def test_round_trips_match_brute_force(spark):
+    import random
+
+    from tidewatch.plans.market import round_trips
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 2, 1)
+    legs, orders = [], []
+    for i in range(600):
+        user = 1 if rng.random() < 0.7 else rng.randint(2, 4)
+        order_id = 10_000 + i
+        q = rng.choice([1.0, 1.005, 0.995, 1.0101, 2.0, 0.0, 1.0 * (1 + rng.random() / 50)])
+        side = rng.choice(["BUY", "SELL", " buy ", "x"])
+        legs.append((t0 + dt.timedelta(seconds=rng.randint(0, 3600)), "AAAUSDT", i // 2, 1.0, q, side, i % 2 == 0, order_id, None))
+        orders.append((t0, user, order_id, "AAAUSDT", "BUY", "LIMIT", 1.0, 1.0, 0.0, "NEW", None))
+    trades = spark.createDataFrame(legs, "event_time timestamp, symbol string, trade_id bigint, price double, quantity double, side string, taker boolean, order_id bigint, metadata string")
+    uo = spark.createDataFrame(orders, "event_time timestamp, user_id bigint, order_id bigint, symbol string, side string, type string, price double, quantity double, filled_quantity double, status string, metadata string")
+    got = sorted((r.buy_order_id, r.sell_order_id) for r in round_trips(trades, uo).collect())
+    owner = {o[2]: o[1] for o in orders}
+    norm = [(t, s.strip().upper(), q, tid, oid) for t, _, tid, _, q, s, _, oid, _ in legs]
+    want = sorted(
+        (b[4], s[4]) for b in norm for s in norm
+        if b[1] == "BUY" and s[1] == "SELL" and owner[b[4]] == owner[s[4]] and b[3] != s[3]
+        and abs((s[0] - b[0]).total_seconds()) <= 300 and abs(b[2] - s[2]) <= 0.01 * max(b[2], s[2])
+    )
+    assert got == want and len(want) > 10

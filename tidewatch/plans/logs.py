@@ -137,13 +137,22 @@ def distinct_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logs_with_spans(logs_df: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each log row with the context of its span (same trace and span id); empty ids never match."""
+    """Each log row with the context of its span (same trace and span id); empty ids never match.
+
+    Logs without ids skip the join (they would all hash to one reducer) and
+    are added back with empty span fields.
+    """
     ctx = spans.filter((F.col("TraceId") != "") & (F.col("SpanId") != "")).select(
         "TraceId", "SpanId", "SpanName", "Duration", "StatusCode", F.col("ServiceName").alias("span_service")
     )
-    return logs_df.select("time_unix_nano", "TraceId", "SpanId", "Body").join(ctx, ["TraceId", "SpanId"], "left").select(
-        "time_unix_nano", "TraceId", "SpanId", "Body", "SpanName", "Duration", "StatusCode", "span_service"
+    rows = logs_df.select("time_unix_nano", "TraceId", "SpanId", "Body")
+    has_ids = F.coalesce((F.col("TraceId") != "") & (F.col("SpanId") != ""), F.lit(False))
+    matched = rows.filter(has_ids).join(ctx, ["TraceId", "SpanId"], "left")
+    unmatched = rows.filter(~has_ids).select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in (("SpanName", "string"), ("Duration", "bigint"), ("StatusCode", "string"), ("span_service", "string"))]
     )
+    cols = ["time_unix_nano", "TraceId", "SpanId", "Body", "SpanName", "Duration", "StatusCode", "span_service"]
+    return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
 def correlate_logs_traces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,28 +89,38 @@ def self_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_trading(_trades(spark, data_dir), _user_orders(spark, data_dir))
 
 
+def _log_qty_bucket(q, width: float):
+    """Bucket of ln(quantity) of the given width; zero quantities share one bucket, negatives none."""
+    return F.when(q > 0, F.floor(F.log(q) / F.lit(width))).when(q == 0, F.lit(-(1 << 40))).cast("long")
+
+
 def round_trips(trades: DataFrame, user_orders: DataFrame, within_s: int = 300, qty_tol: float = 0.01) -> DataFrame:
     """BUY and SELL legs of one owner and symbol in different trades within ``within_s``
     seconds of each other and with quantities within ``qty_tol`` of the larger.
 
-    A band join on (owner, symbol, time bucket): a busy market maker is split
-    into five-minute buckets instead of one key holding all of its legs.
+    Quantities within ``qty_tol`` of each other have logarithms within
+    w = -ln(1 - qty_tol), so the join key is (owner, symbol, ln-quantity bucket
+    of width w) and each sell is also offered to the two neighbouring buckets;
+    on top, a band join on five-minute time buckets.  A busy market maker is
+    thus split by time and size, only near-equal quantities are ever compared,
+    and the exact conditions are checked after the join.
     """
+    width = -math.log(1.0 - qty_tol)
     legs = owned_legs(trades, user_orders, "inner").withColumn("side", m.normalized_side(F.col("side")))
     buys = legs.filter(F.col("side") == "BUY").select(
         "user_id", "symbol", F.col("trade_id").alias("buy_trade_id"), F.col("order_id").alias("buy_order_id"),
         F.col("event_time").alias("buy_time"), F.col("quantity").alias("buy_qty"),
-    )
+    ).withColumn("_qb", _log_qty_bucket(F.col("buy_qty"), width))
     sells = legs.filter(F.col("side") == "SELL").select(
         "user_id", "symbol", F.col("trade_id").alias("sell_trade_id"), F.col("order_id").alias("sell_order_id"),
         F.col("event_time").alias("sell_time"), F.col("quantity").alias("sell_qty"),
-    )
+    ).withColumn("_qb", F.explode(F.array(*[_log_qty_bucket(F.col("sell_qty"), width) + F.lit(d) for d in (-1, 0, 1)])))
     cond = (F.col("buy_trade_id") != F.col("sell_trade_id")) & (
         F.abs(F.col("buy_qty") - F.col("sell_qty")) <= F.lit(qty_tol) * F.greatest("buy_qty", "sell_qty")
     )
     pairs = band_join(
-        buys, sells, ["user_id", "symbol"], "buy_time", "sell_time",
-        -within_s, within_s, within_s, condition=cond, include_lower=True, include_upper=True,
+        buys.filter(F.col("_qb").isNotNull()), sells.filter(F.col("_qb").isNotNull()), ["user_id", "symbol", "_qb"],
+        "buy_time", "sell_time", -within_s, within_s, within_s, condition=cond, include_lower=True, include_upper=True,
     )
     return pairs.select(
         "user_id", "symbol", "buy_trade_id", "buy_order_id", "sell_trade_id", "sell_order_id",
