@@ -146,3 +146,103 @@ def test_attribute_query_and_csv_export(spark, tmp_path):
     first = text.splitlines()[0]
     assert first.startswith("1901999580000000001,") and first.endswith(",\"{'deployment.environment':'prod','service.name':'wallet'}\",\"{}\"")
     assert '"say ""hi"" {""k"": 1}"' in text.splitlines()[1]
+
+
+_KEYWORDS = [("alert", "fatal", 21), ("crit", "fatal", 21), ("emerg", "fatal", 21), ("fatal", "fatal", 21),
+             ("error", "error", 17), ("err", "error", 17), ("warn", "warn", 13), ("notice", "warn", 13),
+             ("debug", "debug", 5), ("dbug", "debug", 5), ("trace", "trace", 1)]
+
+
+def _text(v):
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, float):
+        return repr(v)
+    if isinstance(v, (dict, list)):
+        return None
+    return None if v is None else str(v)
+
+
+def _tagged(v):
+    for k in ("stringValue", "boolValue", "intValue", "doubleValue"):
+        if k in v:
+            x = v[k]
+            return ("true" if x else "false") if k == "boolValue" else str(x)
+    return None
+
+
+def _flatten(prefix, v, out):
+    if isinstance(v, dict):
+        for k, x in v.items():
+            _flatten(f"{prefix}.{k}" if prefix else k, x, out)
+    elif isinstance(v, list):
+        for i, x in enumerate(v):
+            _flatten(f"{prefix}.{i}", x, out)
+    else:
+        out[prefix] = _text(v)
+
+
+def python_pipeline(doc_text):
+    """A second, plain-Python reading of the log pipeline, used to cross-check Spark."""
+    import json
+
+    try:
+        doc = json.loads(doc_text)
+    except ValueError:
+        return []
+    rows = []
+    for rl in doc.get("resourceLogs") or []:
+        res = {a["key"]: _tagged(a["value"]) for a in (rl.get("resource") or {}).get("attributes") or []}
+        for sl in rl.get("scopeLogs") or []:
+            for r in sl.get("logRecords") or []:
+                attrs_list = r.get("attributes") or []
+                if any(a["key"] == "rr-web.event" for a in attrs_list):
+                    continue
+                body = r.get("body") or {}
+                merged = {a["key"]: _tagged(a["value"]) for a in attrs_list}
+                sbody = body.get("stringValue")
+                if sbody is not None and "{" in sbody and "}" in sbody:
+                    span = sbody[sbody.find("{"): sbody.rfind("}") + 1]
+                    try:
+                        obj = json.loads(span)
+                    except ValueError:
+                        obj = None
+                    if isinstance(obj, dict):
+                        merged.update(obj)
+                flat = {}
+                for k, v in merged.items():
+                    _flatten(k, v, flat) if isinstance(v, (dict, list)) else flat.__setitem__(k, v if isinstance(v, str) or v is None else _text(v))
+                if "kvlistValue" in body:
+                    for e in body["kvlistValue"].get("values") or []:
+                        flat[e["key"]] = _tagged(e["value"])
+                text = r.get("severity_text", r.get("severityText")) or ""
+                number = int(r.get("severity_number", r.get("severityNumber")) or 0)
+                if number == 0 and text == "":
+                    head = (sbody or "")[:256].lower()
+                    best = None
+                    for word, t, n in _KEYWORDS:
+                        pos = head.find(word)
+                        if pos >= 0 and (best is None or pos < best[0]):
+                            best = (pos, t, n)
+                    text, number = (best[1], best[2]) if best else ("info", 9)
+                rows.append((int(r["timeUnixNano"]), r.get("traceId") or "", r.get("spanId") or "", text.lower(), number,
+                             res.get("service.name") or "", sbody, tuple(sorted(res.items())), tuple(sorted(flat.items()))))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pipeline_matches_python_reading(spark, data_root, folder):
+    from tidewatch.sources.tables import read_table
+
+    docs = read_table(spark, f"{data_root}/{folder}", "otel_log_docs")
+    want = sorted((r for d in docs.select("doc").collect() for r in python_pipeline(d.doc)), key=repr)
+    got = sorted(
+        ((r.time_unix_nano, r.TraceId, r.SpanId, r.SeverityText, r.SeverityNumber, r.ServiceName,
+          r.Body if not (r.Body or "").startswith('{"kvlistValue"') else None,
+          tuple(sorted(r.ResourceAttributes.items())), tuple(sorted(r.LogAttributes.items())))
+         for r in ingest_otlp_logs(docs).collect()),
+        key=repr,
+    )
+    assert len(got) == len(want)
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, diffs[:3]
