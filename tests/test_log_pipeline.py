@@ -246,3 +246,52 @@ def test_pipeline_matches_python_reading(spark, data_root, folder):
     assert len(got) == len(want)
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:3]
+
+
+def test_log_searches_and_listings_match_python_reading(spark, sf001):
+    import datetime as dt
+    from collections import Counter
+
+    from tidewatch.plans import logs as jobs
+    from tidewatch.sources.tables import read_table
+
+    docs = read_table(spark, sf001, "otel_log_docs")
+    rows = [r for d in docs.select("doc").collect() for r in python_pipeline(d.doc)]
+    # (nanos, trace, span, sev_text, sev_number, service, string body, resource, attributes)
+
+    def body_of(r):
+        return r[6]
+
+    want_text = sorted(
+        (r[0], r[5], r[3], body_of(r), r[1]) for r in rows
+        if body_of(r) and "mismatch" in body_of(r).lower()
+        and ("ledger" in body_of(r).lower() or "fatal" in body_of(r).lower()) and "retry after" not in body_of(r).lower()
+    )
+    got_text = sorted(tuple(r) for r in jobs.search_log_text(spark, sf001).collect())
+    assert got_text == want_text
+
+    def prop(r):
+        a = dict(r[8])
+        try:
+            lat = float(a.get("latency_ms"))
+        except (TypeError, ValueError):
+            return None
+        if "err" in r[3].lower() and a.get("user.tier") == "vip" and 100 <= lat <= 500 and r[5] != "notifier":
+            return (r[0], r[5], r[3], lat, a.get("user.id"))
+        return None
+
+    want_props = sorted(p for p in map(prop, rows) if p)
+    assert sorted(tuple(r) for r in jobs.search_log_properties(spark, sf001).collect()) == want_props
+
+    warn = {"warn", "warning", "notice", "error", "err", "critical", "crit", "fatal", "alert", "emerg"}
+    counts = Counter(
+        (r[5], dt.datetime.fromtimestamp(r[0] // 1_000_000_000 // 3600 * 3600, dt.timezone.utc).replace(tzinfo=None))
+        for r in rows if r[4] >= 13 or r[3] in warn
+    )
+    want_warn = sorted((s, h, n) for (s, h), n in counts.items() if n > 10)
+    assert sorted(tuple(r) for r in jobs.system_warnings(spark, sf001).collect()) == want_warn
+
+    listing = sorted(jobs.default_log_view(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in listing] == list(range(1, len(rows) + 1))
+    keys = [(-r[0], r[5], r[6] or "", r[3]) for r in rows]
+    assert [(r.ServiceName, r.SeverityText) for r in listing] == [(k[1], k[3]) for k in sorted(keys)]

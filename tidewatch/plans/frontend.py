@@ -43,13 +43,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_query(acts: DataFrame, prefix: str = "/trade/", min_dur_ms: int = 1000) -> DataFrame:
     """Actions whose ``properties.path`` (a JSON string) starts with ``prefix`` and whose
     ``properties.dur_ms`` (a JSON integer) is at least ``min_dur_ms``."""
-    v = F.try_parse_json(F.col("properties"))
-    path_v = F.try_variant_get(v, "$.path", "variant")
-    dur_v = F.try_variant_get(v, "$.dur_ms", "variant")
-    path = F.when(F.schema_of_variant(path_v) == "STRING", F.try_variant_get(path_v, "$", "string"))
-    dur = F.when(F.schema_of_variant(dur_v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(dur_v, "$", "bigint"))
+    from tidewatch.functions.search import json_path
+
     return acts.select(
-        "session_id", "event_time", "event_type", path.alias("path"), dur.alias("dur_ms")
+        "session_id", "event_time", "event_type",
+        json_path("properties", "$.path", "string").alias("path"), json_path("properties", "$.dur_ms", "bigint").alias("dur_ms"),
     ).filter(F.col("path").startswith(prefix) & (F.col("dur_ms") >= min_dur_ms)).select(
         "session_id", "event_time", "event_type", "path", F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("symbol"), "dur_ms"
     )

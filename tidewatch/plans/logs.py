@@ -88,16 +88,18 @@ def attr(name: str) -> Column:
 
 def search_log_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error logs of VIP users with latency in [100, 500] ms, outside the notifier service."""
-    latency = attr("latency_ms").try_cast("double")
-    cond = (
-        F.lower(F.col("SeverityText")).contains("err")
-        & F.map_contains_key(F.col("LogAttributes"), F.lit("user.tier"))
-        & (attr("user.tier") == F.lit("vip"))
-        & latency.between(100, 500)
-        & ~(F.col("ServiceName") == F.lit("notifier"))
+    from tidewatch.functions import search as q
+
+    cond = q.all_of(
+        q.contains("SeverityText", "err"),
+        q.exists("LogAttributes[user.tier]"),
+        q.equals("LogAttributes[user.tier]", "vip"),
+        q.between("LogAttributes[latency_ms]", 100, 500),
+        ~q.equals("ServiceName", "notifier"),
     )
     return logs(spark, data_dir).filter(cond).select(
-        "time_unix_nano", "ServiceName", "SeverityText", latency.alias("latency_ms"), attr("user.id").alias("user_id")
+        "time_unix_nano", "ServiceName", "SeverityText",
+        q.field("LogAttributes[latency_ms]").try_cast("double").alias("latency_ms"), q.field("LogAttributes[user.id]").alias("user_id"),
     )
 
 

@@ -48,3 +48,22 @@ def ingest_sentiment_stream(spark: SparkSession, landing: str, table: str, quara
         )
 
     return run_view(raw, {"social_sentiment": (accepted, table), "quarantine": (rejected, quarantine)}, checkpoint, every=every)
+
+
+def ingest_ticks_stream(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
+                        every: str | None = "2 seconds", max_rows: int = 1000):
+    """Landed ticker frames to market_ticks: micro-batches every ``every``, files of at most
+    ``max_rows`` rows, rejected items quarantined with the frame time.  A failed batch
+    is retried from the checkpoint and rewrites its own folder, so nothing is lost or doubled."""
+    from tidewatch.sources.ticks import TICK_COLUMNS, decode_tick_items
+
+    frames = landed_stream(spark, landing, "ticker_frames")
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        d = decode_tick_items(batch).filter(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
+        return d.repartitionByRange(F.col("symbol"), F.col("event_time")).sortWithinPartitions("symbol", "event_time")
+
+    def rejected(batch: DataFrame) -> DataFrame:
+        return decode_tick_items(batch).filter(F.col("reject_reason").isNotNull()).select("received_at", "payload", "reject_reason")
+
+    return run_view(frames, {"market_ticks": (accepted, table), "quarantine": (rejected, quarantine)}, checkpoint, every=every, max_records=max_rows)

@@ -27,7 +27,7 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
-def batch_writer(sinks: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]) -> Callable[[DataFrame, int], None]:
+def batch_writer(sinks: dict[str, tuple[Callable[[DataFrame], DataFrame], str]], max_records: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each named sink to ``<path>/batch=<id>``.
 
     A micro-batch that is replayed overwrites its own folder, so no row is
@@ -40,7 +40,10 @@ def batch_writer(sinks: dict[str, tuple[Callable[[DataFrame], DataFrame], str]])
             batch = batch.persist()
         try:
             for transform, path in sinks.values():
-                transform(batch).write.mode("overwrite").option("compression", "zstd").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+                writer = transform(batch).write.mode("overwrite").option("compression", "zstd")
+                if max_records:
+                    writer = writer.option("maxRecordsPerFile", max_records)
+                writer.parquet(f"{path.rstrip('/')}/batch={batch_id}")
         finally:
             if many:
                 batch.unpersist()
@@ -59,8 +62,9 @@ def run_view(
 
     With ``every`` the view runs continuously on that processing-time trigger;
     without it, it processes what has landed and stops (``availableNow``).
+    ``max_records`` caps the rows per written file.
     """
-    writer = stream.writeStream.foreachBatch(batch_writer(sinks)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(batch_writer(sinks, max_records)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
