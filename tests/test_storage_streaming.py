@@ -152,3 +152,86 @@ def test_streaming_book_equals_batch_for_shuffled_arrival(spark, sf001, tmp_path
     want = {r.seq: ([(l.price, l.qty) for l in r.bids], [(l.price, l.qty) for l in r.asks])
             for r in rebuild(read_table(spark, sf001, "book_updates")).collect()}
     assert got == want
+
+
+def test_streaming_first_seen_ips_equal_batch(spark, sf001, tmp_path):
+    import random
+
+    from tidewatch.plans.accounts import first_seen
+    from tidewatch.streaming.logins import first_seen_stream
+    from tidewatch.streaming.views import landed_stream
+
+    schema = pq.read_schema(f"{sf001}/logins.parquet")
+    src = pq.read_table(f"{sf001}/logins.parquet").to_pandas().sort_values(["event_time", "event_id"]).reset_index(drop=True)
+    order = []
+    for start in range(0, len(src), 15):
+        block = list(range(start, min(start + 15, len(src))))
+        random.Random(start).shuffle(block)
+        order += block
+    shuffled = src.iloc[order].reset_index(drop=True)
+    # A made-up login far in the future moves the watermark past every real login at the end.
+    marker = shuffled.iloc[[0]].copy()
+    marker["event_id"], marker["user_id"], marker["ip"] = -1, -1, "0.0.0.0"
+    marker["event_time"] = marker["event_time"] + pd.Timedelta(days=365)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "cp")
+    parts = [shuffled.iloc[i: i + 150] for i in range(0, len(shuffled), 150)] + [marker]
+    for i, part in enumerate(parts + [None]):
+        if part is not None:
+            pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False), str(landing / f"logins-{i:04d}.parquet"))
+        q = first_seen_stream(landed_stream(spark, str(landing), "logins"), "1 day", expire_after_days=None).writeStream.format(
+            "parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).filter("user_id >= 0").select("user_id", "ip", "event_id", "first_seen", "is_new").collect())
+    want = sorted(tuple(r) for r in first_seen(read_table(spark, sf001, "logins")).select("user_id", "ip", "event_id", "first_seen", "is_new").collect())
+    assert got == want
+
+
+def test_ndjson_export_caps_rows_per_file(spark, sf001, tmp_path):
+    from tidewatch.sources.ticks import ingest_ticks
+
+    ticks = ingest_ticks(read_table(spark, sf001, "ticker_frames"))
+    path = str(tmp_path / "ndjson")
+    sinks.export_ndjson(ticks.repartition(1), path, max_rows=100)
+    files = sorted((tmp_path / "ndjson").glob("part-*.json"))
+    counts = [sum(1 for _ in open(f)) for f in files]
+    assert max(counts) <= 100 and sum(counts) == ticks.count()
+
+
+def test_dedupe_events_batch_and_stream(spark, sf001, tmp_path):
+    from tidewatch.operators.dedupe import dedupe_events
+    from tidewatch.streaming.views import landed_stream
+
+    logins = read_table(spark, sf001, "logins")
+    assert dedupe_events(logins, ["event_id"]).count() == logins.select("event_id").distinct().count()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(f"{sf001}/logins.parquet", str(landing), "logins", 2)
+    stream = dedupe_events(landed_stream(spark, str(landing), "logins"), ["event_id"], "event_time", "1 day")
+    sink = str(tmp_path / "out")
+    stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(sink).awaitTermination()
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("event_id").distinct().count() == logins.select("event_id").distinct().count()
+
+
+def test_sentiment_and_ticker_streams_equal_batch(spark, sf001, tmp_path):
+    from tidewatch.sources.social import ingest_social_sentiment
+    from tidewatch.sources.ticks import ingest_ticks
+    from tidewatch.streaming.ingest import ingest_sentiment_stream, ingest_ticks_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(f"{sf001}/sentiment_messages.parquet", str(landing), "sentiment_messages", 2)
+    _land(f"{sf001}/ticker_frames.parquet", str(landing), "ticker_frames", 2)
+    out = tmp_path / "out"
+    ingest_sentiment_stream(spark, str(landing), str(out / "s"), str(out / "sq"), str(out / "scp")).awaitTermination()
+    ingest_ticks_stream(spark, str(landing), str(out / "t"), str(out / "tq"), str(out / "tcp"), every=None, max_rows=200).awaitTermination()
+    s_got = read_view(spark, str(out / "s"))
+    s_want = ingest_social_sentiment(read_table(spark, sf001, "sentiment_messages"))
+    assert not mismatches(normalized(s_got.collect()), normalized(s_want.select(*s_got.columns).collect()))
+    t_got = read_view(spark, str(out / "t"))
+    t_want = ingest_ticks(read_table(spark, sf001, "ticker_frames"))
+    assert not mismatches(normalized(t_got.collect()), normalized(t_want.select(*t_got.columns).collect()))
+    per_file = t_got.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file <= 200

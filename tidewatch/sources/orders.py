@@ -102,8 +102,3 @@ def message_identity(topic: Column, value: Column) -> Column:
     instead of the whole payload.
     """
     return F.sha2(F.concat_ws("\u0001", topic, value), 256)
-
-
-def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per (topic, value): redeliveries and re-sends count once."""
-    return raw.withColumn("_msg", message_identity(F.col("topic"), F.col("value"))).dropDuplicates(["_msg"]).drop("_msg")
