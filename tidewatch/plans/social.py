@@ -46,9 +46,13 @@ def buzz(sentiment: DataFrame, bucket: str = "30 minutes") -> DataFrame:
 
 
 def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """social_sentiment rows with redelivered offsets counted once."""
-    raw = _raw(spark, data_dir).dropDuplicates(["kafka_offset"])
-    return s.ingest_social_sentiment(raw)
+    """social_sentiment rows with redelivered offsets counted once.
+
+    Messages are decoded before the deduplication shuffle, so parsing runs in
+    the parallel scan stage and the shuffle carries decoded columns.
+    """
+    decoded = s.decode_sentiment_messages(_raw(spark, data_dir)).filter(F.col("status") == "scored")
+    return decoded.dropDuplicates(["kafka_offset"]).select(*s.SENTIMENT_COLUMNS)
 
 
 def sentiment_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +149,15 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted(raw: DataFrame) -> DataFrame:
     """One row per (post_id, kafka_offset) with the masked, white-space-normalized text."""
+    from tidewatch.functions.fence import fenced
+
     j = F.from_json(F.col("value"), "post_id string, text string, _bad string", {"columnNameOfCorruptRecord": "_bad"})
-    parsed = raw.dropDuplicates(["kafka_offset"]).select("kafka_offset", j.alias("j")).filter(
+    parsed = fenced(raw.select("kafka_offset", j.alias("j"))).filter(
         F.col("j._bad").isNull() & F.col("j.post_id").isNotNull() & F.col("j.text").isNotNull()
     )
     clean, n = redact(F.col("j.text"))
-    return parsed.select(F.col("j.post_id").alias("post_id"), "kafka_offset", clean.alias("clean_text"), n.alias("n_masked"))
+    masked = fenced(parsed.select(F.col("j.post_id").alias("post_id"), "kafka_offset", clean.alias("clean_text"), n.alias("n_masked")))
+    return masked.dropDuplicates(["kafka_offset"])
 
 
 def redact_posts(spark: SparkSession, data_dir: str) -> DataFrame:

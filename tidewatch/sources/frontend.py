@@ -18,12 +18,11 @@ def decode_actions(batches: DataFrame) -> DataFrame:
     array yields a single ``bad_payload`` row; actions need event_time and
     session_id.
     """
-    distinct = batches.dropDuplicates(["batch_id"])
     payload_ok = F.ltrim(F.col("payload")).startswith("[") & F.try_parse_json(F.col("payload")).isNotNull()
     items = F.from_json(F.col("payload"), "array<string>")
-    exploded = distinct.select(
+    exploded = batches.select(
         "batch_id", "received_at", "payload", payload_ok.alias("_ok"),
-        F.explode_outer(F.when(payload_ok, items)).alias("_item"),
+        F.posexplode_outer(F.when(payload_ok, items)).alias("_pos", "_item"),
     )
     parsed = exploded.withColumn("_a", F.from_json(F.col("_item"), _ITEM, {"columnNameOfCorruptRecord": "_bad"}))
     ts = F.when(F.col("_a.event_time").rlike(r"^\d{4}-\d{2}-\d{2}T"), F.col("_a.event_time").try_cast("timestamp"))
@@ -34,7 +33,7 @@ def decode_actions(batches: DataFrame) -> DataFrame:
         .when(F.col("_a.session_id").isNull(), F.lit("no_session"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return fenced(parsed.filter(F.col("_ok") | F.col("_item").isNull()).select(
+    decoded = fenced(parsed.filter(F.col("_ok") | F.col("_item").isNull()).select(
         "batch_id", "received_at",
         ts.alias("event_time"),
         F.col("_a.session_id").alias("session_id"),
@@ -45,7 +44,11 @@ def decode_actions(batches: DataFrame) -> DataFrame:
         F.col("_a.metadata").alias("metadata"),
         reason.alias("reject_reason"),
         F.when(~F.col("_ok"), F.col("payload")).otherwise(F.col("_item")).alias("raw"),
+        F.coalesce(F.col("_pos"), F.lit(-1)).alias("_pos"),
     )).filter(~(F.col("_ok") & F.col("_item").isNull()) | F.col("reject_reason").isNotNull())
+    # Copies of a resent batch are identical, so (batch_id, position) identifies an action;
+    # deduplicating after decoding keeps the parsing in the parallel scan stage.
+    return decoded.dropDuplicates(["batch_id", "_pos"]).drop("_pos")
 
 
 def ingest_frontend_actions(batches: DataFrame) -> DataFrame:
