@@ -170,3 +170,22 @@ def test_round_trips_match_brute_force(spark):
         and abs((s[0] - b[0]).total_seconds()) <= 300 and abs(b[2] - s[2]) <= 0.01 * max(b[2], s[2])
     )
     assert got == want and len(want) > 10
+
+
+def test_latest_by_key_and_event_kinds(spark, sf001):
+    from tidewatch.operators.latest import latest_by_key
+    from tidewatch.sources.orders import classify_order_events, decode_order_messages
+
+    uo = read_table(spark, sf001, "user_orders")
+    latest = latest_by_key(uo, ["order_id"], ["event_time", "filled_quantity"])
+    assert latest.count() == uo.select("order_id").distinct().count()
+    best = {r.order_id: (r.event_time, r.filled_quantity) for r in latest.collect()}
+    for r in uo.collect():
+        assert (r.event_time, r.filled_quantity) <= best[r.order_id]
+    decoded = decode_order_messages(read_table(spark, sf001, "order_messages")).filter("reject_reason IS NULL")
+    kinds = classify_order_events(decoded)
+    assert kinds.filter("(topic LIKE '%create%') != (event_kind = 'create')").count() == 0
+    by_fields = classify_order_events(decoded.withColumn("_t", F.col("topic")).drop("topic"))
+    agree = by_fields.join(kinds.select(F.col("topic").alias("_t"), "kafka_offset", "kafka_partition", F.col("event_kind").alias("k2")),
+                           ["_t", "kafka_offset", "kafka_partition"])
+    assert agree.filter("event_kind != k2").count() == 0

@@ -102,3 +102,14 @@ def message_identity(topic: Column, value: Column) -> Column:
     instead of the whole payload.
     """
     return F.sha2(F.concat_ws("\u0001", topic, value), 256)
+
+
+def classify_order_events(orders: DataFrame) -> DataFrame:
+    """Adds ``event_kind`` (create or cancel): from the topic when present, otherwise from
+    the fields only creates carry (engineAction, leverage)."""
+    by_fields = F.when(F.col("engineAction").isNotNull() | F.col("leverage").isNotNull(), F.lit("create")).otherwise(F.lit("cancel"))
+    if "topic" in orders.columns:
+        kind = F.when(F.col("topic") == CREATE_TOPIC, F.lit("create")).when(F.col("topic") == CANCEL_TOPIC, F.lit("cancel")).otherwise(by_fields)
+    else:
+        kind = by_fields
+    return orders.withColumn("event_kind", kind)

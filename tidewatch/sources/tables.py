@@ -54,8 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition to the default parallelism, only when under-partitioned."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without an RDD API (Spark Connect) keep the scan as it is
+    if current < target:
         return df.repartition(target)
     return df
 

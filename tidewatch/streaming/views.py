@@ -72,3 +72,18 @@ def run_view(
 def read_view(spark: SparkSession, path: str) -> DataFrame:
     """All rows a view has written (the ``batch`` folder column dropped)."""
     return spark.read.parquet(path).drop("batch")
+
+
+def read_topics(spark: SparkSession, topics: list[str], source: str | dict, table: str | None = None) -> DataFrame:
+    """Read one or more topics as one stream of (topic, key, value, timestamp) rows.
+
+    ``source`` is either Kafka reader options (at least ``kafka.bootstrap.servers``) or a
+    folder of landed files of ``table`` (default: the first topic's name).
+    """
+    if isinstance(source, dict):
+        raw = spark.readStream.format("kafka").options(**source).option("subscribe", ",".join(topics)).load()
+        return raw.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "timestamp")
+    landed = landed_stream(spark, source, table or topics[0])
+    if "topic" in landed.columns:
+        landed = landed.filter(F.col("topic").isin(*topics))
+    return landed
