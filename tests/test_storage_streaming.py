@@ -5,12 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tests.duck import mismatches, normalized
@@ -18,7 +16,7 @@ from tidewatch.plans import storage
 from tidewatch.session import scratch_path
 from tidewatch.sources import sinks
 from tidewatch.sources.orders import ORDER_TOPICS, ingest_orders
-from tidewatch.sources.tables import CONTRACTS, TableContract, read_table
+from tidewatch.sources.tables import TableContract, read_table
 from tidewatch.streaming.ingest import ingest_orders_stream
 from tidewatch.streaming.tails import TAIL_COLUMNS, error_filter, tail_logs
 from tidewatch.streaming.views import read_view

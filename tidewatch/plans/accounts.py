@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import strip
 from tidewatch.operators.intervals import band_join
-from tidewatch.operators.windows import CHUNK, chunk_partition, own_rows, with_lookback_chunks
+from tidewatch.operators.windows import chunk_partition, own_rows, with_lookback_chunks
 from tidewatch.sources import market as m
 from tidewatch.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import redact, word_count
+from tidewatch.functions.text import redact
 from tidewatch.sources import social as s
 from tidewatch.sources.tables import read_table
 
