@@ -61,3 +61,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tidewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def target_partitions(df, bytes_per_partition: int = 256 << 20) -> int:
+    """Partitions for a range repartition of ``df``: about ``bytes_per_partition`` each by
+    Catalyst's size estimate, and never fewer than ``spark.sql.shuffle.partitions``."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, min(size // bytes_per_partition + 1, 1 << 20))
