@@ -108,7 +108,7 @@ def process_logs(records: DataFrame) -> DataFrame:
         "*", F.when(one, F.concat(attr_entries, entries_from_object("_obj"))).otherwise(attr_entries).alias("_merged")
     )
     staged = staged.select("*", last_key_wins("_merged").alias("_unique"))
-    staged = staged.select("*", flatten_entries("_unique").alias("_flat"))
+    staged = staged.select(*[c for c in staged.columns if c not in ("_merged",)], flatten_entries("_unique").alias("_flat"))
     staged = staged.select(
         "*", entries_to_map("_flat").alias("_flat_map"), key_values_to_map("_body.kvlistValue.values").alias("_map_body")
     )
