@@ -140,6 +140,8 @@ def test_scorer_holdout_accuracy(spark, sf001):
     acc = held.agg(F.avg((F.col("label") == F.col("sentiment_label")).cast("double"))).first()[0]
     assert acc >= 0.7
     out = scoring.score_sentiment(spark, sf001)
+    again = scoring.score_sentiment(spark, sf001)
+    assert sorted((r.post_id, r.label) for r in out.collect()) == sorted((r.post_id, r.label) for r in again.collect())
     assert out.filter(((F.col("label") == "NEG") & (F.col("score") >= 0)) | ((F.col("label") == "POS") & (F.col("score") <= 0))).count() == 0
     assert out.count() == posts.count()
 

@@ -12,7 +12,7 @@ offline, and only computed for the top posts of each token and minute.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +34,17 @@ EMBED_DIM = 64
 WORD_SPLIT = r"[^\p{L}\p{N}$#@_]+"
 
 
-def _features() -> list:
-    return [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="features", minDF=MIN_DOCS, vocabSize=VOCABULARY),
-    ]
+def _tokenizer() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True)
+
+
+def vocabulary(posts: DataFrame, min_docs: int = MIN_DOCS, size: int = VOCABULARY) -> list[str]:
+    """Words in at least ``min_docs`` posts, the ``size`` most frequent, ties by word: the same
+    list on every run.  Counted with a distributed aggregate; only the list (at most ``size``
+    words) reaches the driver."""
+    words = _tokenizer().transform(_with_text(posts)).select(F.explode(F.array_distinct("_words")).alias("w"))
+    top = words.groupBy("w").count().filter(F.col("count") >= min_docs).orderBy(F.col("count").desc(), F.col("w")).limit(size)
+    return [r.w for r in top.collect()]
 
 
 def _with_text(posts: DataFrame) -> DataFrame:
@@ -50,8 +56,9 @@ def train_scorer(labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
     train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABELS) & F.col("sentiment_score").isNotNull())).withColumn(
         "label", F.col("sentiment_score").cast("double")
     )
+    vocab = CountVectorizerModel.from_vocabulary(vocabulary(train), inputCol="_words", outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[*_features(), lr]).fit(train)
+    return Pipeline(stages=[_tokenizer(), vocab, lr]).fit(train)
 
 
 def label_for(score) -> F.Column:
