@@ -6,7 +6,7 @@ WITH p AS (
 q AS (
     SELECT token_symbol, time_bucket(INTERVAL 30 MINUTE, ts) AS bucket, label, TRY_CAST(raw_score AS DOUBLE)::FLOAT::DOUBLE AS score,
            CASE WHEN buzz = 0 THEN 1 ELSE buzz END AS w
-    FROM p WHERE token_symbol IS NOT NULL AND token_symbol <> '' AND text IS NOT NULL
+    FROM p WHERE token_symbol IS NOT NULL AND token_symbol NOT IN ('', 'null')
 )
 SELECT token_symbol, bucket, count(*) AS posts,
        coalesce(sum(w) FILTER (WHERE label = 'NEG'), 0)::BIGINT AS neg_buzz,

@@ -19,11 +19,15 @@ def ingest_social_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.ingest_social_sentiment(_raw(spark, data_dir))
 
 
+# Token values that mean "no token": empty, and the text null.
+NO_TOKEN = ("", "null")
+
+
 def buzz(sentiment: DataFrame, bucket: str = "30 minutes") -> DataFrame:
     """Per token and bucket: posts, buzz by label and the buzz-weighted mean score.
 
-    A post's weight is its buzz, or 1 when buzz is 0.  Posts without a token or
-    text are left out.
+    A post's weight is its buzz, or 1 when buzz is 0.  Posts without a token
+    (empty, or the text ``null`` some producers send) are left out.
     """
     w = F.when(F.col("buzz") == 0, F.lit(1)).otherwise(F.col("buzz")).cast("bigint")
     lab = F.col("sentiment_label")
@@ -32,7 +36,7 @@ def buzz(sentiment: DataFrame, bucket: str = "30 minutes") -> DataFrame:
         return F.coalesce(F.sum(F.when(lab == label, w)), F.lit(0)).cast("bigint")
 
     return (
-        sentiment.filter(F.col("token_symbol").isNotNull() & (F.col("token_symbol") != "") & F.col("text").isNotNull())
+        sentiment.filter(F.col("token_symbol").isNotNull() & ~F.col("token_symbol").isin(*NO_TOKEN))
         .withColumn("_w", w)
         .groupBy("token_symbol", F.window("event_time", bucket).start.alias("bucket"))
         .agg(
