@@ -89,3 +89,25 @@ def test_approximate_latency_ranks_within_bound(spark, sf001):
             assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1)
         exact_traces = len({t for _, t in items})
         assert abs(a.approx_traces - exact_traces) <= 0.05 * exact_traces
+
+
+def test_non_log_alerts_match_reference_sql(spark, sf001, union):
+    from tests.duck import connect, mismatches, normalized
+    from tidewatch.sqlfiles import load_sql
+
+    got = normalized(union.filter(F.col("rule") != "system_warning").collect())
+    want = normalized(connect(sf001).execute(load_sql("order_and_market_alerts")).fetchall())
+    assert len(got) > 0
+    assert not mismatches(got, want)
+
+
+def test_scheduled_non_log_alerts_match_reference_sql(spark, data_root):
+    from tests.duck import connect, mismatches, normalized
+    from tidewatch.sqlfiles import load_sql
+
+    path = f"{data_root}/sf0.1"
+    found = alerts.scheduled_findings(spark, path, "2026-02-20 00:00:00").filter(F.col("rule") != "system_warning")
+    got = normalized(found.collect())
+    want = normalized(connect(path).execute(load_sql("scheduled_order_and_buzz_alerts")).fetchall())
+    assert len(got) > 0
+    assert not mismatches(got, want)
