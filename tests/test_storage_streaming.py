@@ -233,3 +233,13 @@ def test_sentiment_and_ticker_streams_equal_batch(spark, sf001, tmp_path):
     assert not mismatches(normalized(t_got.collect()), normalized(t_want.select(*t_got.columns).collect()))
     per_file = t_got.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert per_file <= 200
+
+
+def test_sentiment_quarantine_keeps_every_rejected_message(spark, sf001):
+    from tidewatch.sources.social import ingest_social_sentiment, sentiment_rejects
+
+    raw = read_table(spark, sf001, "sentiment_messages")
+    rejected = sentiment_rejects(raw)
+    assert rejected.filter("reject_reason IS NULL").count() == 0
+    assert rejected.count() + ingest_social_sentiment(raw).count() == raw.count()
+    assert rejected.filter("reject_reason = 'bad_json'").count() > 0

@@ -75,7 +75,7 @@ def ingest_social_sentiment(raw: DataFrame) -> DataFrame:
 
 
 def sentiment_rejects(raw: DataFrame) -> DataFrame:
-    return decode_sentiment_messages(raw).filter(F.col("status") != "scored").select(*raw.columns, "reject_reason")
+    return decode_sentiment_messages(raw).filter(F.col("status").isNull() | (F.col("status") != "scored")).select(*raw.columns, "reject_reason")
 
 
 def posts(raw: DataFrame) -> DataFrame:

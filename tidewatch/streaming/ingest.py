@@ -14,40 +14,47 @@ from pyspark.sql import functions as F
 
 from tidewatch.sources.orders import ORDER_COLUMNS, ORDER_TOPICS, decode_order_messages
 from tidewatch.sources.social import SENTIMENT_COLUMNS, SENTIMENT_TOPIC, decode_sentiment_messages
+from tidewatch.sources.tables import spread
 from tidewatch.streaming.views import landed_stream, run_view
 
 
 def ingest_orders_stream(spark: SparkSession, landing: str, table: str, quarantine: str, archive: str, checkpoint: str, every: str | None = None):
     raw = landed_stream(spark, landing, "order_messages").filter(F.col("topic").isin(*ORDER_TOPICS))
 
-    def accepted(batch: DataFrame) -> DataFrame:
-        d = decode_order_messages(batch).filter(F.col("reject_reason").isNull())
+    def decode(batch: DataFrame) -> DataFrame:
+        return decode_order_messages(spread(batch))
+
+    def accepted(decoded: DataFrame) -> DataFrame:
+        d = decoded.filter(F.col("reject_reason").isNull())
         return d.select(*ORDER_COLUMNS, F.date_format("timestamp", "yyyyMM").alias("month")).sortWithinPartitions("symbol", "timestamp", "orderId")
 
-    def rejected(batch: DataFrame) -> DataFrame:
-        return decode_order_messages(batch).filter(F.col("reject_reason").isNotNull()).select(
+    def rejected(decoded: DataFrame) -> DataFrame:
+        return decoded.filter(F.col("reject_reason").isNotNull()).select(
             "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", "reject_reason"
         )
 
-    def raw_copy(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("day", F.to_date("kafka_ts"))
+    def raw_copy(decoded: DataFrame) -> DataFrame:
+        return decoded.select(*raw.columns).withColumn("day", F.to_date("kafka_ts"))
 
-    return run_view(raw, {"orders": (accepted, table), "quarantine": (rejected, quarantine), "archive": (raw_copy, archive)}, checkpoint, every=every)
+    sinks = {"orders": (accepted, table), "quarantine": (rejected, quarantine), "archive": (raw_copy, archive)}
+    return run_view(raw, sinks, checkpoint, every=every, prepare=decode)
 
 
 def ingest_sentiment_stream(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, every: str | None = None):
     raw = landed_stream(spark, landing, "sentiment_messages")
 
-    def accepted(batch: DataFrame) -> DataFrame:
-        d = decode_sentiment_messages(batch).filter(F.col("status") == "scored")
-        return d.select(*SENTIMENT_COLUMNS).sortWithinPartitions("token_symbol", "event_time")
+    def decode(batch: DataFrame) -> DataFrame:
+        return decode_sentiment_messages(spread(batch))
 
-    def rejected(batch: DataFrame) -> DataFrame:
-        return decode_sentiment_messages(batch).filter(F.col("status") != "scored").select(
+    def accepted(decoded: DataFrame) -> DataFrame:
+        return decoded.filter(F.col("status") == "scored").select(*SENTIMENT_COLUMNS).sortWithinPartitions("token_symbol", "event_time")
+
+    def rejected(decoded: DataFrame) -> DataFrame:
+        return decoded.filter(F.col("status").isNull() | (F.col("status") != "scored")).select(
             F.lit(SENTIMENT_TOPIC).alias("topic"), "kafka_offset", "kafka_ts", "reject_reason"
         )
 
-    return run_view(raw, {"social_sentiment": (accepted, table), "quarantine": (rejected, quarantine)}, checkpoint, every=every)
+    return run_view(raw, {"social_sentiment": (accepted, table), "quarantine": (rejected, quarantine)}, checkpoint, every=every, prepare=decode)
 
 
 def ingest_ticks_stream(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,

@@ -27,26 +27,32 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
-def batch_writer(sinks: dict[str, tuple[Callable[[DataFrame], DataFrame], str]], max_records: int | None = None) -> Callable[[DataFrame, int], None]:
+def batch_writer(
+    sinks: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
+    max_records: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each named sink to ``<path>/batch=<id>``.
 
     A micro-batch that is replayed overwrites its own folder, so no row is
-    written twice; the batch is persisted once when it feeds several sinks.
+    written twice.  ``prepare`` (for example a decoder) runs once per batch;
+    its result is persisted when it feeds several sinks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        data = prepare(batch) if prepare else batch
         many = len(sinks) > 1
         if many:
-            batch = batch.persist()
+            data = data.persist()
         try:
             for transform, path in sinks.values():
-                writer = transform(batch).write.mode("overwrite").option("compression", "zstd")
+                writer = transform(data).write.mode("overwrite").option("compression", "zstd")
                 if max_records:
                     writer = writer.option("maxRecordsPerFile", max_records)
                 writer.parquet(f"{path.rstrip('/')}/batch={batch_id}")
         finally:
             if many:
-                batch.unpersist()
+                data.unpersist()
 
     return write
 
@@ -57,14 +63,16 @@ def run_view(
     checkpoint: str,
     every: str | None = None,
     max_records: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a view: every micro-batch goes through each sink's transform and is appended.
+    """Start a view: every micro-batch goes through ``prepare`` once, then through each
+    sink's transform, and is appended.
 
     With ``every`` the view runs continuously on that processing-time trigger;
     without it, it processes what has landed and stops (``availableNow``).
     ``max_records`` caps the rows per written file.
     """
-    writer = stream.writeStream.foreachBatch(batch_writer(sinks, max_records)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(batch_writer(sinks, max_records, prepare)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
