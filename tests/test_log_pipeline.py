@@ -295,3 +295,63 @@ def test_log_searches_and_listings_match_python_reading(spark, sf001):
     assert [r["rank"] for r in listing] == list(range(1, len(rows) + 1))
     keys = [(-r[0], r[5], r[6] or "", r[3]) for r in rows]
     assert [(r.ServiceName, r.SeverityText) for r in listing] == [(k[1], k[3]) for k in sorted(keys)]
+
+
+def _replay_trace_ids(doc_texts):
+    import json
+
+    ids = set()
+    for text in doc_texts:
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            continue
+        for rl in doc.get("resourceLogs") or []:
+            for sl in rl.get("scopeLogs") or []:
+                for r in sl.get("logRecords") or []:
+                    if any(a["key"] == "rr-web.event" for a in r.get("attributes") or []) and r.get("traceId"):
+                        ids.add(r["traceId"])
+    return ids
+
+
+def test_correlations_match_python_and_duckdb(spark, sf001):
+    import datetime as dt
+    from collections import Counter
+
+    from tests.duck import connect, mismatches, normalized
+    from tidewatch.plans import logs as jobs
+    from tidewatch.plans import telemetry
+    from tidewatch.sources.tables import read_table
+
+    texts = [d.doc for d in read_table(spark, sf001, "otel_log_docs").select("doc").collect()]
+    replay = _replay_trace_ids(texts)
+    con = connect(sf001)
+    spans = con.execute("SELECT TraceId, SpanId, ServiceName, SpanName FROM otel_spans").fetchall()
+    want_sessions = normalized([(t, s, svc, name, t in replay) for t, s, svc, name in spans])
+    assert normalized(jobs.correlate_sessions(spark, sf001).collect()) == want_sessions
+    assert any(m for *_, m in want_sessions)
+
+    rows = [r for t in texts for r in python_pipeline(t)]
+
+    def hour(nanos):
+        return dt.datetime.fromtimestamp(nanos // 1_000_000_000 // 3600 * 3600, dt.timezone.utc).replace(tzinfo=None)
+
+    logs_side = Counter()
+    errors = Counter()
+    for r in rows:
+        key = (r[5], hour(r[0]))
+        logs_side[key] += 0
+        errors[key] += 1 if r[4] >= 17 else 0
+    cpu = {
+        (svc, h.replace(tzinfo=None) if h.tzinfo is None else h.astimezone(dt.timezone.utc).replace(tzinfo=None)): v
+        for svc, h, v in con.execute(
+            "SELECT ServiceName, date_trunc('hour', TimeUnix), avg(Value) FROM (SELECT * FROM metric_points "
+            "WHERE MetricType = 'gauge' AND MetricName = 'system.cpu.utilization' "
+            "QUALIFY row_number() OVER (PARTITION BY MetricName, ServiceName, list_sort(map_entries(ResourceAttributes))::VARCHAR, "
+            "list_sort(map_entries(Attributes))::VARCHAR, TimeUnix, MetricType) = 1) GROUP BY 1, 2"
+        ).fetchall()
+    }
+    keys = set(logs_side) | set(cpu)
+    want = normalized([(s, h, errors[(s, h)] if (s, h) in logs_side else None, cpu.get((s, h))) for s, h in keys])
+    got = normalized(telemetry.correlate_metrics(spark, sf001).collect())
+    assert not mismatches(got, want)
