@@ -87,9 +87,3 @@ def expire_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         n_kept = kept.count()
         out.append((table, n_kept, total - n_kept))
     return spark.createDataFrame(out, "table_name string, rows_kept bigint, rows_removed bigint")
-
-
-def dedupe_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tidewatch.plans.risk import dedupe_order_messages as job
-
-    return job(spark, data_dir)
