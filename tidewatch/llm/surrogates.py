@@ -7,6 +7,9 @@ again.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +17,18 @@ from tidewatch.llm.stored import stored
 
 #: What counts as an entity, by kind; names are recognised by, and include, the title before them.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\d+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)(?: ?[=:] ?\"?))[A-Za-z0-9_+/.-]{8,}",
-    "man": r"\b(?:Mr|Herr|Monsieur|Señor|Господин)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
-    "woman": r"\b(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "secret": r"(?:password|passwd|secret|token|api_key) ?[=:] ?\"?[A-Za-z0-9_+/.-]{8,}",
+    "man": r"(?<!\p{L})(?:Mr|Herr|Monsieur|Señor|Господин)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "woman": r"(?<!\p{L})(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
-ENTITY = "(?U)" + "|".join(KINDS.values())
+ENTITY = "|".join(KINDS.values())
+#: One of these, or digits, stand in every entity; looking for them first spares most texts the patterns.
+SIGNS = ["@", "AKIA", "password", "passwd", "secret", "token", "api_key", "Mr", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Госпо"]
 
 
 def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
@@ -52,15 +57,17 @@ def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
         return F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, first, last)).otherwise(F.concat_ws(" ", title, last))
 
     def kind(name: str) -> Column:
-        return entity.rlike(f"(?U)^(?:{KINDS[name]})$")
+        return entity.rlike(f"^(?:{KINDS[name]})$")
 
     def formatted(text: Column) -> Column:
         return F.array_join(F.transform(F.split(text, ""), character), "")
 
+    secret_name = r"^[a-z_]+ ?[=:] ?\"?"
     email = F.concat(formatted(F.substring_index(entity, "@", 1)), F.lit("@mail"), number(97, 1000).cast("string"), F.lit(".example."), F.substring_index(entity, ".", -1))
     return (F.when(kind("email"), email)
             .when(kind("ip"), F.concat_ws(".", F.lit("10"), *(number(k, 256).cast("string") for k in (1, 5, 9))))
             .when(kind("key"), F.concat(F.lit("AKIA"), formatted(F.substring(entity, 5, 16))))
+            .when(kind("secret"), F.concat(F.regexp_extract(entity, secret_name, 0), formatted(F.regexp_replace(entity, secret_name, ""))))
             .when(kind("man"), person("o")).when(kind("woman"), person("a")).otherwise(formatted(entity)))
 
 
@@ -86,7 +93,8 @@ def replace_entities(docs: DataFrame, secret_key: str) -> DataFrame:
     A null text stays null.  Only rows with entities are shuffled, and only once with their text.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    signs = reduce(or_, (F.contains(F.col("text"), F.lit(s)) for s in SIGNS), F.col("text").rlike("[0-9]{2}|[0-9][.][0-9]"))
+    has = F.coalesce(F.when(signs, F.col("text").rlike(ENTITY)), F.lit(False))
     rows = docs.where(has).select(F.struct(*docs.columns).alias("row"), found.alias("found"), F.split("text", ENTITY, -1).alias("between"))
     rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "with_entities")
     mentions = rows.select("row_id", F.explode(F.array_distinct("found")).alias("entity"))
