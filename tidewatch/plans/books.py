@@ -164,8 +164,8 @@ def thin(books: DataFrame, min_change: float = 0.001) -> DataFrame:
     moved by more than ``min_change`` (relative) since the symbol's previous snapshot."""
     snaps = books.filter(F.col("update_type") == "snapshot").select(
         "seq", "symbol", "event_time",
-        b.best_levels("bids", True, 1)[0]["price"].alias("best_bid"),
-        b.best_levels("asks", False, 1)[0]["price"].alias("best_ask"),
+        F.get(b.best_levels("bids", True, 1), 0)["price"].alias("best_bid"),
+        F.get(b.best_levels("asks", False, 1), 0)["price"].alias("best_ask"),
     )
     minute = F.date_trunc("minute", "event_time")
     first_in_minute = F.row_number().over(Window.partitionBy("symbol", minute).orderBy("event_time", "seq")) == 1

@@ -49,7 +49,7 @@ def property_query(acts: DataFrame, prefix: str = "/trade/", min_dur_ms: int = 1
         "session_id", "event_time", "event_type",
         json_path("properties", "$.path", "string").alias("path"), json_path("properties", "$.dur_ms", "bigint").alias("dur_ms"),
     ).filter(F.col("path").startswith(prefix) & (F.col("dur_ms") >= min_dur_ms)).select(
-        "session_id", "event_time", "event_type", "path", F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("symbol"), "dur_ms"
+        "session_id", "event_time", "event_type", "path", F.substring(F.col("path"), F.lit(len(prefix) + 1), F.length("path")).alias("symbol"), "dur_ms"
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import word_count
-from tidewatch.plans.social import distinct_posts, top_posts
+from tidewatch.plans.social import NO_TOKEN, distinct_posts, top_posts
 from tidewatch.sources.social import BUZZ_LABELS
 
 # Score bands of the label vocabulary: NEG below -0.15, POS above 0.15, NEU in between.
@@ -148,6 +148,6 @@ def social_buzz_rows(posts: DataFrame, model: PipelineModel, quote: str = "USDT"
 
 def ingest_social_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched posts (score, label, token count, embedding) for the social_buzz table."""
-    posts = distinct_posts(spark, data_dir).filter(F.col("token_symbol").isNotNull() & (F.col("token_symbol") != ""))
+    posts = distinct_posts(spark, data_dir).filter(F.col("token_symbol").isNotNull() & ~F.col("token_symbol").isin(*NO_TOKEN))
     model = train_scorer(posts)
     return social_buzz_rows(posts, model)

@@ -65,7 +65,7 @@ def log_records(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     nanos = F.col("r.timeUnixNano").try_cast("long")
     attrs = F.coalesce(F.col("r.attributes"), F.array().cast(KEY_VALUE_LIST))
     return rec.select(
-        F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("long")).alias("Timestamp"),
+        F.timestamp_micros(F.floor(nanos.cast("decimal(20,0)") / F.lit(1000)).cast("long")).alias("Timestamp"),
         nanos.alias("time_unix_nano"),
         F.coalesce(F.col("r.traceId"), F.lit("")).alias("TraceId"),
         F.coalesce(F.col("r.spanId"), F.lit("")).alias("SpanId"),
@@ -159,7 +159,7 @@ STATUS_CODES = ("STATUS_CODE_UNSET", "STATUS_CODE_OK", "STATUS_CODE_ERROR")
 
 
 def _enum_name(value: Column, names: tuple[str, ...]) -> Column:
-    by_number = F.element_at(F.array(*[F.lit(n) for n in names]), value.try_cast("int") + 1)
+    by_number = F.coalesce(F.get(F.array(*[F.lit(n) for n in names]), value.try_cast("int")), value)
     return F.when(value.rlike(r"^\d+$"), by_number).otherwise(value)
 
 
@@ -174,7 +174,7 @@ def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     start = F.col("s.startTimeUnixNano").try_cast("long")
     end = F.col("s.endTimeUnixNano").try_cast("long")
     return spans.select(
-        F.timestamp_micros(F.floor(start / F.lit(1000)).cast("long")).alias("Timestamp"),
+        F.timestamp_micros(F.floor(start.cast("decimal(20,0)") / F.lit(1000)).cast("long")).alias("Timestamp"),
         start.alias("time_unix_nano"),
         F.coalesce(F.col("s.traceId"), F.lit("")).alias("TraceId"),
         F.coalesce(F.col("s.spanId"), F.lit("")).alias("SpanId"),

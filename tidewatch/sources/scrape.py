@@ -16,7 +16,11 @@ _LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
 
 
 def _unescape(c):
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, r'\\"', '"'), r"\\n", "\n"), r"\\\\", "\\\\")
+    """Escaped backslashes are set aside first, so that what follows them is not read as an escape."""
+    aside = F.lit("\x00")
+    c = F.replace(c, F.lit("\\\\"), aside)
+    c = F.replace(F.replace(c, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
+    return F.replace(c, aside, F.lit("\\"))
 
 
 def ingest_scraped_metrics(lines: DataFrame, text_col: str = "line", time_col: str = "scraped_at") -> DataFrame:
