@@ -13,6 +13,7 @@ themselves decides.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +57,8 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int
             words, counts = word_hashes(batch.column("text").slice(start, stop - start))
             text, value, weight = multisets(*shingles(words, counts, shingle))
             first = signatures(text, value, weight, len(counts), bands * rows).view(np.uint64).reshape(-1, bands, rows)
+            bits = np.unpackbits((mix(first.ravel()) & np.uint64(3)).astype(np.uint8)[:, None], axis=1)[:, 6:].reshape(len(counts), -1)
+            sketch = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.int64)
             band = np.tile(np.arange(bands, dtype=np.uint64), (len(counts), 1))
             for k in range(rows):
                 band = mix(band * _GOLDEN + first[:, :, k])
@@ -72,23 +75,34 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int
                 pa.array(prints[0][has]), pa.array(prints[1][has]),
                 pa.array(np.where(counts < shingle, 1, counts - shingle + 1)[has]),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(has) + 1, dtype=np.int32) * bands), pa.array(band[has].view(np.int64).ravel())),
-            ], names=["doc_id", "print_a", "print_b", "size", "bands"])
+                pa.ListArray.from_arrays(pa.array(np.arange(len(has) + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch[has].ravel())),
+            ], names=["doc_id", "print_a", "print_b", "size", "bands", "sketch"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], shingle: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _numbered(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Each text's multiset as a sorted set: the second use of a shingle is a member of its own, and so on."""
     for batch in batches:
-        for start, stop in slices(batch.column("text_a"), 1 << 20):
-            sides = [word_hashes(batch.column(c).slice(start, stop - start)) for c in ("text_a", "text_b")]
-            sets = [multisets(*shingles(words, counts, shingle)) for words, counts in sides]
-            sizes = [np.bincount(text, weights=n, minlength=stop - start) for text, _, n in sets]
-            text, value, n = (np.concatenate(x) for x in zip(*sets))
-            order = np.lexsort((value, text))
-            text, value, n = text[order], value[order], n[order]
-            shared = (text[1:] == text[:-1]) & (value[1:] == value[:-1])
-            common = np.bincount(text[1:][shared], weights=np.minimum(n[1:], n[:-1])[shared], minlength=stop - start)
-            near = np.flatnonzero((common > 0) & (common >= threshold * (sizes[0] + sizes[1] - common) - 1e-9))
+        for start, stop in slices(batch.column("text")):
+            part = batch.slice(start, stop - start)
+            text, value, n = multisets(*shingles(*word_hashes(part.column("text")), shingle))
+            use = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            text, value = np.repeat(text, n), mix(np.repeat(value, n) + use.astype(np.uint64) * _GOLDEN)
+            value = value[np.lexsort((value, text))]
+            ends = np.cumsum(np.bincount(text, minlength=part.num_rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).slice(start, stop - start).take(pa.array(near)) for c in ("a", "b")], names=["a", "b"])
+                [part.column("doc_id"), pa.array([x.tobytes() for x in np.split(value, ends[:-1])], pa.binary())], names=["doc_id", "members"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = []
+        for i, (a, b) in enumerate(zip(batch.column("members_a"), batch.column("members_b"))):
+            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)])
+            both.sort(kind="stable")
+            common = np.count_nonzero(both[1:] == both[:-1])
+            if common and common >= threshold * (len(both) - common) - 1e-9:
+                near.append(i)
+        yield batch.select(["a", "b"]).take(pa.array(near, pa.int64()))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 32, rows: int = 5) -> DataFrame:
@@ -101,27 +115,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
 
     Texts with equal words are folded into one before anything is compared.  In each band, members
     are first compared with the smallest member only, which settles large groups of near copies in
-    about one comparison per member and band.  Then only members that are still in different
-    classes are compared with each other, if they share two bands, so that no link is lost.  With 32
-    bands of 5 rows, a pair at the threshold escapes with a probability of about 5 in 100,000.
+    about one comparison per member and band.  Then members that are still in different
+    classes are compared with each other, unless two bits of each signature component, kept as a
+    sketch, show them to be too different by five standard deviations.  With 32 bands of 5 rows, a
+    pair at the threshold escapes with a probability of about 4 in 1,000,000.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     signed = stored(docs.mapInArrow(
-        lambda b: _sign(b, shingle, bands, rows), "doc_id long, print_a long, print_b long, size long, bands array<long>"), "signed")
+        lambda b: _sign(b, shingle, bands, rows), "doc_id long, print_a long, print_b long, size long, bands array<long>, sketch array<long>"), "signed")
     prints = ["print_a", "print_b"]
-    texts = signed.groupBy(*prints).agg(F.min(F.struct("doc_id", "size", "bands")).alias("s"))
+    texts = signed.groupBy(*prints).agg(F.min(F.struct("doc_id", "size", "bands", "sketch")).alias("s"))
     copies = signed.select("doc_id", *prints).join(texts.select(*prints, F.col("s.doc_id").alias("first")), prints).select("doc_id", "first")
 
+    sketches = texts.select("s.doc_id", "s.sketch")
     banded = texts.select("s.doc_id", "s.size", F.explode("s.bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min(F.struct("doc_id", "size")).alias("low"), F.max("doc_id").alias("high")).where("low.doc_id < high")
     members = stored(banded.join(shared.select("band", "low"), "band"), "members")
     wanted = members.select("doc_id").distinct()
-    texts = stored(docs.join(wanted, "doc_id").select("doc_id", "text"), "candidates")
+    sets = stored(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda b: _numbered(b, shingle), "doc_id long, members binary"), "candidates")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(lambda b: _similar(b, shingle, threshold), "a long, b long"), "similar")
+        both = pairs.join(sets.toDF("a", "members_a"), "a").join(sets.toDF("b", "members_b"), "b")
+        return stored(both.select("a", "b", "members_a", "members_b").mapInArrow(lambda b: _similar(b, threshold), "a long, b long"), "similar")
 
     def comparable(x: str, y: str):
         return F.least(x, y) >= F.greatest(x, y) * threshold - 1e-9
@@ -134,14 +149,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
         "component", F.coalesce("component", "doc_id"))
     main = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    open_members = stored(placed.join(main.select("band", F.col("main.component").alias("main")), "band"), "open")
-    rest = open_members.where("component != main").select("band", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "size", "component")))
+    open_members = stored(placed.join(main.select("band", F.col("main.component").alias("main")), "band").join(sketches, "doc_id"), "open")
+    rest = open_members.where("component != main").select("band", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "size", "component", "sketch")))
+    components = bands * rows
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_1")[i])) for i in range(-(-components // 32))), F.lit(0))
+    most_apart = components * (1 - threshold) + 5 * math.sqrt(components * (1 - threshold) * (threshold + 0.5))
     pairs = rest.join(open_members, "band").where(
         (F.col("component") != F.col("component_1")) & comparable("size", "size_1")
-        & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_1"))))
-    pairs = pairs.groupBy(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).agg(
-        F.count("*").alias("n")).where("n > 1").select("a", "b")
-    more = verified(pairs)
+        & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_1"))) & (apart <= most_apart))
+    more = verified(pairs.select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct())
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
