@@ -80,13 +80,13 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int
 
 
 def _numbered(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Each text's multiset as a sorted set: the second use of a shingle is a member of its own, and so on."""
+    """Each text's multiset as a sorted set of 32-bit hashes: the second use of a shingle is a member of its own, and so on."""
     for batch in batches:
         for start, stop in slices(batch.column("text")):
             part = batch.slice(start, stop - start)
             text, value, n = multisets(*shingles(*word_hashes(part.column("text")), shingle))
             use = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            text, value = np.repeat(text, n), mix(np.repeat(value, n) + use.astype(np.uint64) * _GOLDEN)
+            text, value = np.repeat(text, n), mix(np.repeat(value, n) + use.astype(np.uint64) * _GOLDEN).astype(np.uint32)
             value = value[np.lexsort((value, text))]
             ends = np.cumsum(np.bincount(text, minlength=part.num_rows))
             yield pa.RecordBatch.from_arrays(
@@ -94,14 +94,21 @@ def _numbered(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
 
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The near pairs.  Rows come block by block: first the sets that the block needs (``b`` is null), then its pairs."""
+    block, sets = None, {}
     for batch in batches:
         near = []
-        for i, (a, b) in enumerate(zip(batch.column("members_a"), batch.column("members_b"))):
-            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)])
+        for at, (i, j, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j", "a", "b")))):
+            if block != (i, j):
+                block, sets = (i, j), {}
+            if b is None:
+                sets[a] = np.frombuffer(batch.column("members")[at].as_py(), np.uint32)
+                continue
+            both = np.concatenate((sets[a], sets[b]))
             both.sort(kind="stable")
             common = np.count_nonzero(both[1:] == both[:-1])
             if common and common >= threshold * (len(both) - common) - 1e-9:
-                near.append(i)
+                near.append(at)
         yield batch.select(["a", "b"]).take(pa.array(near, pa.int64()))
 
 
@@ -135,8 +142,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
     sets = stored(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda b: _numbered(b, shingle), "doc_id long, members binary"), "candidates")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("a", "members_a"), "a").join(sets.toDF("b", "members_b"), "b")
-        return stored(both.select("a", "b", "members_a", "members_b").mapInArrow(lambda b: _similar(b, threshold), "a long, b long"), "similar")
+        """Pairs are compared in blocks of about 1024 x 1024 documents, so a set travels once per block and not once per pair."""
+        pairs = stored(pairs, "pairs")
+        blocks = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().count() // 1024 + 1
+        pairs = pairs.select(*(F.pmod(F.xxhash64(c), F.lit(blocks)).alias(k) for k, c in (("i", "a"), ("j", "b"))), "a", "b")
+        needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
+        rows = needed.select("i", "j", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "members").unionByName(
+            pairs.withColumn("members", F.lit(None).cast("binary")))
+        rows = rows.repartition("i", "j").sortWithinPartitions("i", "j", F.col("b").asc_nulls_first())
+        return stored(rows.mapInArrow(lambda b: _similar(b, threshold), "a long, b long"), "similar")
 
     def comparable(x: str, y: str):
         return F.least(x, y) >= F.greatest(x, y) * threshold - 1e-9
