@@ -81,7 +81,7 @@ def test_redaction_matches_python_regex_and_is_idempotent(spark, sf001):
     for off, (clean, n) in got.items():
         assert (clean, n) == _py_redact(texts[off])
         again, n2 = _py_redact(clean)
-        assert again == clean and n2 == 0 or "[" in clean
+        assert (again, n2) == (clean, 0)
 
 
 def test_redaction_examples(spark):

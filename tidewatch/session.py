@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,13 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach and it is
-    used as given.  Only when it is unset (a local run or a test) a fresh local
-    folder is created and registered.
+    used as given.  Where it is unset, a local run or a test gets a fresh local
+    folder, and a cluster an error: its executors would not share such a folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewatch-")
         spark.conf.set(_CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
