@@ -45,6 +45,21 @@ def test_nested_arrays_get_indexed_keys(spark):
     assert r.LogAttributes == {"a.b.0": "true", "a.b.1.c": "2"}
 
 
+def test_deep_bodies_nested_attributes_and_repeated_keys(spark):
+    deep = '{"a":' * 12 + "1.5" + "}" * 12
+    r = one(spark, record(f"deep {deep}", attributes={"u": {"id": 7, "tags": {"x": True}}, "plain": "p"}))
+    assert r.LogAttributes == {".".join("a" * 12): "1.5", "u.id": "7", "u.tags.x": "true", "plain": "p"}
+    assert one(spark, record('twice {"a":1,"a":2}')).LogAttributes == {"a": "2"}
+
+
+def test_documents_with_trailing_text_are_rejected(spark):
+    good = document([record("fine")])
+    # Text after the document, made up for the test.
+    docs = spark.createDataFrame([(good,), (f"{good} junk",), (good + good,), (None,)], "doc string")
+    assert ingest_otlp_logs(docs).count() == 1
+    assert rejected_documents(docs).count() == 3
+
+
 def test_map_body_merges_after_flattening(spark):
     r = one(spark, record({"event": "order.fill", "qty": "2622", "sym": "ABCUSDT"}, attributes={"event": "old"}))
     assert r.LogAttributes == {"event": "order.fill", "qty": "2622", "sym": "ABCUSDT"}
@@ -246,6 +261,7 @@ def test_pipeline_matches_python_reading(spark, data_root, folder):
     assert len(got) == len(want)
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:3]
+    assert ingest_otlp_logs(docs).where("unix_micros(Timestamp) != time_unix_nano div 1000").count() == 0
 
 
 def test_log_searches_and_listings_match_python_reading(spark, sf001):

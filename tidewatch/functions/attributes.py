@@ -1,16 +1,22 @@
 """Attribute-map expressions: tagged OTLP values to text, JSON lifting and flattening.
 
-Entries are handled as ``array<struct<k: string, v: variant>>`` so that nested
-objects and arrays can be walked with higher-order functions; only leaves are
-turned into text at the end.  The nested higher-order expressions are
-generated as SQL text and parsed once by Spark (building them lambda by lambda
-from Python costs thousands of round trips); each builder takes column names.
+Entries are handled as ``array<struct<k: string, v: variant, tagged: boolean>>`` so
+that nested objects and arrays can be walked with higher-order functions; only
+leaves are turned into text at the end.  Spark has no recursive expression, so
+the few values nested deeper than three levels go through a pandas function.
+The nested higher-order expressions are generated as SQL text and parsed once
+by Spark (building them lambda by lambda from Python costs thousands of round
+trips); each builder takes column names.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 # OTLP tagged value as read from JSON; nested values stay raw JSON text.
 TAGGED_VALUE = (
@@ -47,15 +53,18 @@ def key_values_to_map(kvs: str) -> Column:
 
 
 def entries_from_key_values(kvs: str) -> Column:
-    """Tagged key/value list to ``array<struct<k, v: variant>>`` with text leaves."""
+    """Tagged key/value list to entries with text leaves; ``tagged`` marks nested lists and maps, still as sent."""
     return F.expr(
-        f"transform(coalesce({_q(kvs)}, array()), e -> named_struct('k', e.key, 'v', cast({tagged_text_sql('e.value')} AS VARIANT)))"
+        f"transform(coalesce({_q(kvs)}, array()), e -> named_struct('k', e.key, 'v', cast({tagged_text_sql('e.value')} AS VARIANT), "
+        "'tagged', e.value.kvlistValue IS NOT NULL OR e.value.arrayValue IS NOT NULL))"
     )
 
 
 def entries_from_object(obj: str) -> Column:
     """Top-level entries of a variant column holding a JSON object."""
-    return F.expr(f"transform(map_entries(try_variant_get({_q(obj)}, '$', 'map<string,variant>')), x -> named_struct('k', x.key, 'v', x.value))")
+    return F.expr(
+        f"transform(map_entries(try_variant_get({_q(obj)}, '$', 'map<string,variant>')), x -> named_struct('k', x.key, 'v', x.value, 'tagged', false))"
+    )
 
 
 def last_key_wins(entries: str) -> Column:
@@ -68,21 +77,71 @@ def _flatten_once_sql(arr: str) -> str:
     as_list = "try_variant_get(e.v, '$', 'array<variant>')"
     return (
         f"flatten(transform({arr}, e -> CASE "
-        f"WHEN {as_map} IS NOT NULL THEN transform(map_entries({as_map}), x -> named_struct('k', concat(e.k, '.', x.key), 'v', x.value)) "
-        f"WHEN {as_list} IS NOT NULL THEN transform({as_list}, (x, i) -> named_struct('k', concat(e.k, '.', cast(i AS STRING)), 'v', x)) "
+        f"WHEN {as_map} IS NOT NULL THEN transform(map_entries({as_map}), x -> named_struct('k', concat(e.k, '.', x.key), 'v', x.value, 'tagged', false)) "
+        f"WHEN {as_list} IS NOT NULL THEN transform({as_list}, (x, i) -> named_struct('k', concat(e.k, '.', cast(i AS STRING)), 'v', x, 'tagged', false)) "
         f"ELSE array(e) END))"
     )
 
 
-def flatten_entries(entries: str, max_depth: int = 8) -> Column:
-    """Nested objects become dotted keys (``a.b``) and arrays indexed keys (``a.0``),
-    down to ``max_depth`` levels; deeper values stay JSON text."""
+def flatten_entries(entries: str, levels: int = 3) -> Column:
+    """Nested objects become dotted keys (``a.b``) and arrays indexed keys (``a.0``), for the
+    first ``levels`` levels; :func:`nested_json` and :func:`flatten_nested` do the rest."""
     sql = _q(entries)
-    for _ in range(max_depth):
+    for _ in range(levels):
         sql = _flatten_once_sql(sql)
     return F.expr(sql)
 
 
+_IS_NESTED = "coalesce(e.tagged OR schema_of_variant(e.v) RLIKE '^(OBJECT|ARRAY)', false)"
+
+
+def leaf_entries(entries: str) -> Column:
+    return F.expr(f"filter({_q(entries)}, e -> NOT {_IS_NESTED})")
+
+
+def nested_json(entries: str) -> Column:
+    """The entries that are still nested, as JSON text; NULL for most rows, which have none."""
+    nested = f"filter({_q(entries)}, e -> {_IS_NESTED})"
+    return F.expr(f"CASE WHEN exists({_q(entries)}, e -> {_IS_NESTED}) THEN to_json({nested}) END")
+
+
+def _leaves(key: str, value, tagged: bool) -> dict[str, str | None]:
+    """Dotted keys and texts below ``value``, however deep.  Tagged lists and maps name each value's type."""
+    found, waiting = {}, [(key, value)]
+    while waiting:
+        key, value = waiting.pop()
+        if tagged and isinstance(value, dict):
+            inner = value.get("values", [])
+            if "values" not in value and value:
+                waiting.append((key, next(iter(value.values()))))
+            waiting += [(f"{key}.{x['key']}", x.get("value")) if "key" in x else (f"{key}.{i}", x) for i, x in enumerate(inner)]
+        elif isinstance(value, dict):
+            waiting += [(f"{key}.{k}", x) for k, x in value.items()]
+        elif isinstance(value, list):
+            waiting += [(f"{key}.{i}", x) for i, x in enumerate(value)]
+        else:
+            found[key] = str(value).lower() if isinstance(value, bool) else value
+    return found
+
+
+def _flatten_nested(nested: pd.Series) -> pd.Series:
+    def flat(text: str | None) -> dict[str, str | None] | None:
+        if text is None:
+            return None
+        found = {}
+        for e in json.loads(text, parse_int=str, parse_float=str):
+            value = json.loads(e["v"], parse_int=str, parse_float=str) if e["tagged"] else e["v"]
+            found |= _leaves(e["k"], value, e["tagged"])
+        return found
+
+    return nested.map(flat)
+
+
+#: Attributes below the entries of :func:`nested_json`, to any depth.  Marked nondeterministic so that
+#: later filters do not copy the call into lambda functions, where Spark cannot run it.
+flatten_nested = F.pandas_udf(_flatten_nested, MapType(StringType(), StringType())).asNondeterministic()
+
+
 def _variant_text_sql(v: str) -> str:
     t = f"schema_of_variant({v})"
     return (

@@ -52,6 +52,12 @@ def word_count(text: Column) -> Column:
     return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, " "))).cast("bigint")
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else: no second object, no trailing characters."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(strip(text).startswith("{") & alone, F.lit(False))
+
+
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` only removes spaces)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")

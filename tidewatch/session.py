@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidewatch", **conf: str) -> SparkSession:
@@ -22,6 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "tidewatch", **conf:
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(_REPEATED_KEYS, "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -39,6 +41,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A JSON object that repeats a key keeps the last value instead of failing to parse."""
+    spark.conf.set(_REPEATED_KEYS, "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.fence import fenced
+from tidewatch.functions.text import is_one_object
 from tidewatch.functions.times import parse_mixed_timestamp
 
 CREATE_TOPIC = "futures.order.create.event"
@@ -66,7 +67,7 @@ def decode_order_messages(raw: DataFrame) -> DataFrame:
     """
     j = F.from_json(F.col("value"), _WIRE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     parsed = raw.withColumn("_j", j)
-    is_object = F.col("value").isNotNull() & F.ltrim(F.col("value")).startswith("{") & F.col(f"_j.{_CORRUPT}").isNull()
+    is_object = is_one_object(F.col("value")) & F.col(f"_j.{_CORRUPT}").isNull()
     user_text = F.col("_j.userId")
     user = user_text.try_cast("bigint")
     cols = [_typed(F.col(f"_j.`{name}`"), name, kind).alias(name) for name, kind in ORDER_FIELDS]

@@ -19,11 +19,15 @@ from tidewatch.functions.attributes import (
     entries_from_object,
     entries_to_map,
     flatten_entries,
+    flatten_nested,
     key_values_to_map,
     last_key_wins,
+    leaf_entries,
+    nested_json,
     upsert,
 )
 from tidewatch.functions.severity import resolve_severity
+from tidewatch.functions.text import is_one_object
 
 REPLAY_ATTRIBUTE = "rr-web.event"
 _BODY = f"struct<stringValue: string, boolValue: string, intValue: string, doubleValue: string, kvlistValue: struct<values: {KEY_VALUE_LIST}>, arrayValue: string>"
@@ -51,7 +55,7 @@ REPLAY_COLUMNS = [
 def parse_log_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Parse each landed document; adds ``_doc`` and ``doc_ok`` (false for unparseable ones)."""
     parsed = docs.withColumn("_doc", F.from_json(F.col(doc_col), LOG_DOCUMENT, {"columnNameOfCorruptRecord": _CORRUPT}))
-    ok = F.col(doc_col).isNotNull() & F.ltrim(F.col(doc_col)).startswith("{") & F.col(f"_doc.{_CORRUPT}").isNull()
+    ok = is_one_object(F.col(doc_col)) & F.col(f"_doc.{_CORRUPT}").isNull()
     return parsed.withColumn("doc_ok", ok)
 
 
@@ -109,9 +113,9 @@ def process_logs(records: DataFrame) -> DataFrame:
     )
     staged = staged.select("*", last_key_wins("_merged").alias("_unique"))
     staged = staged.select(*[c for c in staged.columns if c not in ("_merged",)], flatten_entries("_unique").alias("_flat"))
-    staged = staged.select(
-        "*", entries_to_map("_flat").alias("_flat_map"), key_values_to_map("_body.kvlistValue.values").alias("_map_body")
-    )
+    staged = staged.select("*", leaf_entries("_flat").alias("_leaves"), flatten_nested(nested_json("_flat")).alias("_deep"))
+    staged = staged.select("*", entries_to_map("_leaves").alias("_shallow"), key_values_to_map("_body.kvlistValue.values").alias("_map_body"))
+    staged = staged.withColumn("_flat_map", F.when(F.col("_deep").isNull(), F.col("_shallow")).otherwise(upsert("_shallow", "_deep")))
     attributes = F.when(body["kvlistValue"].isNotNull(), upsert("_flat_map", "_map_body")).otherwise(F.col("_flat_map"))
     sev_text, sev_number = resolve_severity(F.col("_sev_text"), F.col("_sev_number"), body["stringValue"])
     return staged.select(
@@ -167,7 +171,7 @@ def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """One span row per span of each parseable OTLP/JSON trace document; Duration is
     end - start in nanoseconds.  No other transform is applied."""
     parsed = docs.withColumn("_doc", F.from_json(F.col(doc_col), TRACE_DOCUMENT, {"columnNameOfCorruptRecord": _CORRUPT}))
-    ok = F.ltrim(F.col(doc_col)).startswith("{") & F.col(f"_doc.{_CORRUPT}").isNull()
+    ok = is_one_object(F.col(doc_col)) & F.col(f"_doc.{_CORRUPT}").isNull()
     rs = parsed.filter(ok).select(F.explode("_doc.resourceSpans").alias("rs"))
     res = rs.select(key_values_to_map("rs.resource.attributes").alias("ResourceAttributes"), F.explode("rs.scopeSpans").alias("ss"))
     spans = res.select("ResourceAttributes", F.explode("ss.spans").alias("s"))

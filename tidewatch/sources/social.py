@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.fence import fenced
+from tidewatch.functions.text import is_one_object
 
 # Sentiment labels of the topic and their numeric codes.
 LABEL_CODES = {"NEG": -1, "NEU": 0, "POS": 1}
@@ -32,7 +33,7 @@ def decode_sentiment_messages(raw: DataFrame) -> DataFrame:
     """
     j = F.from_json(F.col("value"), _WIRE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     p = raw.withColumn("_j", j)
-    is_object = F.ltrim(F.col("value")).startswith("{") & F.col(f"_j.{_CORRUPT}").isNull()
+    is_object = is_one_object(F.col("value")) & F.col(f"_j.{_CORRUPT}").isNull()
     t = F.col("_j.event_time")
     ts = F.when(t.rlike(_TIME_SHAPE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
     label = F.col("_j.sentiment_label")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.session import use_utc
+from tidewatch.session import allow_repeated_keys, use_utc
 
 LANDED_TABLES = (
     "order_messages",
@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     has more scan splits than cores and is left as it is.
     """
     use_utc(spark)
-    df = spark.read.parquet(table_path(data_dir, name))
+    allow_repeated_keys(spark)
+    df =spark.read.parquet(table_path(data_dir, name))
     if name in RAW_TEXT_TABLES:
         df = spread(df)
     return df
