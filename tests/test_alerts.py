@@ -111,3 +111,25 @@ def test_scheduled_non_log_alerts_match_reference_sql(spark, data_root):
     want = normalized(connect(path).execute(load_sql("scheduled_order_and_buzz_alerts")).fetchall())
     assert len(got) > 0
     assert not mismatches(got, want)
+
+
+def test_history_stores_one_payload_per_destination_once(spark):
+    findings = spark.sql(
+        "SELECT rule, 'user' AS entity_type, '7' AS entity_id, timestamp'2026-02-01' AS window_start, 1.0D AS value "
+        "FROM VALUES ('self_match'), ('order_velocity') AS t(rule)"
+    )
+    history, stored = scratch_path(spark, "history-test"), scratch_path(spark, "outbox-test")
+    rows = alerts.merge_alerts(findings)
+    sent = {(r.alert_id, r.destination) for r in alerts.record_history(spark, rows, history, stored).collect()}
+    assert sorted(d for _, d in sent) == ["chat:compliance", "webhook:surveillance", "webhook:surveillance"]
+    assert alerts.record_history(spark, rows, history, stored).count() == 0
+    assert sorted((r.alert_id, r.destination) for r in spark.read.parquet(stored).collect()) == sorted(sent)
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    from tidewatch.functions.text import is_one_object
+
+    # Corrupted messages, made up for the test.
+    texts = ['{"a": 1}', ' \n{"a": {"b": [1]}} ', '{"a": 1, "a": 2}', '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "[{}]", '{"a": ', "", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").where(is_one_object(F.col("t"))).collect()
+    assert sorted(r.i for r in got) == [0, 1, 2]

@@ -162,14 +162,12 @@ ALERT_ROUTES = (
 )
 
 
-def record_history(spark: SparkSession, enriched: DataFrame, history_path: str, routes=ALERT_ROUTES) -> DataFrame:
-    """Append new enriched alerts to the history table and return one outbox payload per
-    destination for them.  Idempotent by alert id: a rerun appends and sends nothing.
+def outbox(alerts: DataFrame, routes=ALERT_ROUTES) -> DataFrame:
+    """One payload per alert and destination.
 
     Routes are configuration, so they become a literal rule -> destinations map
     evaluated per row (no join); ``*`` destinations apply to every rule.
     """
-    new = sinks.append_missing(spark, history_path, enriched, ["alert_id"], CONTRACTS["alerts"])
     everyone = [d for r, d in routes if r == "*"]
     by_rule: dict[str, list[str]] = {}
     for r, d in routes:
@@ -177,11 +175,25 @@ def record_history(spark: SparkSession, enriched: DataFrame, history_path: str,
             by_rule.setdefault(r, []).append(d)
     specific = F.create_map(*[x for r, ds in by_rule.items() for x in (F.lit(r), F.array(*[F.lit(d) for d in ds]))])
     dests = F.concat(F.array(*[F.lit(d) for d in everyone]), F.coalesce(F.element_at(specific, F.col("rule")), F.array().cast("array<string>")))
-    return new.select(
-        "alert_id", F.explode(dests).alias("destination"), F.to_json(F.struct(*[F.col(c) for c in new.columns])).alias("payload")
+    return alerts.select(
+        "alert_id", F.explode(dests).alias("destination"), F.to_json(F.struct(*[F.col(c) for c in alerts.columns])).alias("payload")
     )
 
 
+def record_history(spark: SparkSession, enriched: DataFrame, history_path: str, outbox_path: str, routes=ALERT_ROUTES) -> DataFrame:
+    """Append new enriched alerts to the history table and return their outbox payloads.
+
+    Payloads are stored at ``outbox_path`` before the alerts enter the history, so a
+    job that stops in between stores them again and loses none; senders tell repeats
+    by ``alert_id`` and ``destination``.  Otherwise a rerun appends and sends nothing.
+    """
+    new = sinks.append_missing(
+        spark, history_path, enriched, ["alert_id"], CONTRACTS["alerts"],
+        deliver=lambda alerts: outbox(alerts, routes).write.mode("append").parquet(outbox_path),
+    )
+    return outbox(new, routes)
+
+
 def record_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbox payloads of the enriched alerts written to a fresh alert history table."""
-    return record_history(spark, enrich_alerts(spark, data_dir), scratch_path(spark, "alerts-history"))
+    return record_history(spark, enrich_alerts(spark, data_dir), scratch_path(spark, "alerts-history"), scratch_path(spark, "outbox"))
