@@ -83,6 +83,23 @@ def test_vector_links(spark):
     assert got == dict(enumerate(links.sum(1))) | {9001: 0, 9002: 0, 9003: 0}
 
 
+def check_links(spark, x, **options):
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.93) & ~np.eye(len(x), dtype=bool)
+    rows = vector_links.link_vectors(vectors(spark, x), **options).where("vec_id < 9000").collect()
+    assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(links.sum(1)))
+    component = {r["vec_id"]: r["component_id"] for r in rows}
+    assert all(component[a] == component[b] for a, b in np.argwhere(links))
+
+
+@pytest.mark.parametrize("options", [{}, {"block": 64}])  # all compared with all; and in cells
+def test_vector_links_of_a_wide_group(spark, options):
+    rng = np.random.default_rng(12)
+    x = rng.standard_normal((3600, 32))
+    x[:600] = x[0] + 0.25 * rng.standard_normal((600, 32))
+    check_links(spark, x, **options)
+
+
 def test_languages(spark):
     docs = [(i, " ".join(random.Random(i).choices(words, k=25)), lang) for i in range(200)
             for lang, words in [("xx", ["bodu", "keta", "rim", "solanu"]), ("yy", ["öfle", "tchar", "ung", "wisp"])][i % 2 : i % 2 + 1]]
