@@ -100,6 +100,13 @@ def test_vector_links_of_a_wide_group(spark, options):
     check_links(spark, x, **options)
 
 
+def test_vector_links_of_rare_pairs(spark):
+    rng = np.random.default_rng(13)
+    x = rng.standard_normal((4000, 32))
+    x[:40] = x[40:80] + 0.3 * rng.standard_normal((40, 32))
+    check_links(spark, x)
+
+
 def test_languages(spark):
     docs = [(i, " ".join(random.Random(i).choices(words, k=25)), lang) for i in range(200)
             for lang, words in [("xx", ["bodu", "keta", "rim", "solanu"]), ("yy", ["öfle", "tchar", "ung", "wisp"])][i % 2 : i % 2 + 1]]
