@@ -43,18 +43,27 @@ def test_signatures_estimate_weighted_jaccard():
     assert abs((first[0] == first[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
-def test_backoff_scores(spark):
-    docs = [(1, "a b c a b"), (2, "a b d"), (3, "c zz"), (4, None)]
-    got = {r["doc_id"]: r["log_score"] for r in backoff.score_documents(frame(spark, docs)).collect()}
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores(spark, order):
+    docs = [(1, "a b c a b"), (2, "a b d"), (3, "c zz"), (4, None), (5, "b c a d b c")]
+    got = {r["doc_id"]: r["log_score"] for r in backoff.score_documents(frame(spark, docs), order=order, block_bytes=8).collect()}
     for doc, text in docs:
         rest = [(t or "").split() for d, t in docs if d != doc]
-        one, two = Counter(w for t in rest for w in t), Counter(p for t in rest for p in zip(t, t[1:]))
-        words, total = (text or "").split(), 0.0
-        for i, w in enumerate(words):
-            single = (one[w] or 0.4) / sum(one.values())
-            pair = two[words[i - 1], w] if i else 0
-            total += np.log(pair / one[words[i - 1]] if pair else single * (0.4 if i else 1))
-        assert got[doc] == pytest.approx(total)
+        seen = Counter(tuple(t[i : i + n]) for t in rest for n in range(1, order + 1) for i in range(len(t) - n + 1))
+
+        def score(gram):
+            if len(gram) == 1:
+                return (seen[gram] or 0.4) / sum(map(len, rest))
+            return seen[gram] / seen[gram[:-1]] if seen[gram] else 0.4 * score(gram[1:])
+
+        words = (text or "").split()
+        assert got[doc] == pytest.approx(sum(np.log(score(tuple(words[max(0, i + 1 - order) : i + 1]))) for i in range(len(words))))
+
+
+def test_backoff_tells_word_order_beyond_pairs(spark):
+    docs = [(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b d"), (5, "a b d")]
+    got = {r["doc_id"]: r["log_score"] for r in backoff.score_documents(frame(spark, docs)).collect()}
+    assert got[5] < got[1]
 
 
 def vectors(spark, x, labels=None):
