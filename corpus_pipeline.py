@@ -18,16 +18,23 @@ from tidewatch.llm.stored import stored
 from tidewatch.llm.surrogates import replace_entities
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored as ``doc`` with a number ``row`` of their own, since a ``doc_id`` can be null or shared."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without words or with no clear language."""
-    decided = identify_languages(docs, learn_dictionaries(docs))
-    return docs.join(decided.where("accepted").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    rows = _numbered(docs)
+    decided = identify_languages(rows.select(F.col("row").alias("doc_id"), "doc.text"), learn_dictionaries(docs))
+    return rows.join(decided.where("accepted").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = _numbered(docs)
+    kept = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

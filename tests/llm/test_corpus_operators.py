@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewatch.llm import backoff, byte_pairs, language, near_duplicates, nearest, packing, piece_counts, sharding, surrogates, vector_links
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -126,6 +127,15 @@ def test_languages(spark):
     assert got[900]["lang_pred"] == got[901]["lang_pred"] == "und"
 
 
+def test_pipeline_keeps_rows_without_an_id_of_their_own(spark):
+    words = {"xx": ["bodu", "keta", "rim", "solanu", "marb"], "yy": ["pfle", "tchar", "ung", "wisp", "olg"]}
+    rows = [(None if i % 3 == 0 else 7, " ".join(random.Random(i).choices(words[lang], k=40)), lang, 1) for i in range(12) for lang in [("xx", "yy")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == sorted(r[1] for r in rows)
+
+
 def test_shards(spark):
     rows = sharding.shard_documents(frame(spark, texts(2, 500, 3) + ODD)).collect()
     assert all(r["grown_shard"] in (r["shard"], 24) for r in rows)
