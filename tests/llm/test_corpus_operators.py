@@ -127,6 +127,15 @@ def test_languages(spark):
     assert got[900]["lang_pred"] == got[901]["lang_pred"] == "und"
 
 
+def test_languages_ask_further_dictionaries_only_when_close(spark):
+    same = b"one text for both "
+    learned = {"xx": [same, b"bodu keta rim solanu"], "yy": [same, b"tchar ung wisp olfer"]}
+    docs = spark.createDataFrame([(1, "solanu bodu keta rim " * 12), (2, "qqq")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language.identify_languages(docs, learned).collect()}
+    assert got[1]["lang_pred"] == "xx" and got[1]["accepted"]
+    assert not got[2]["accepted"]
+
+
 def test_pipeline_keeps_rows_without_an_id_of_their_own(spark):
     words = {"xx": ["bodu", "keta", "rim", "solanu", "marb"], "yy": ["pfle", "tchar", "ung", "wisp", "olg"]}
     rows = [(None if i % 3 == 0 else 7, " ".join(random.Random(i).choices(words[lang], k=40)), lang, 1) for i in range(12) for lang in [("xx", "yy")[i % 2]]]
