@@ -161,6 +161,16 @@ def test_surrogates(spark):
     assert got[2].split(" ")[0] == got[1].split(" ")[2]
 
 
+def test_surrogates_of_secrets_in_any_case_and_of_more_titles(spark):
+    # All secrets and names are made up for this test.
+    docs = [(1, 'TOKEN = "ABCDEFGHKLMN" is set'), (2, "Password: hunterhunter"), (3, "Dr. Vogt, M. Dupont, Mme Leroy, Sr. Ruiz and Sra. Gil")]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(frame(spark, docs), "key").collect()}
+    assert got[1].startswith('TOKEN = "') and got[1].endswith('" is set') and "ABCDEFGHKLMN" not in got[1]
+    assert got[2].startswith("Password: ") and "hunterhunter" not in got[2]
+    assert not any(name in got[3] for name in ("Vogt", "Dupont", "Leroy", "Ruiz", "Gil"))
+    assert got[3].startswith("Dr. ") and " M. " in got[3] and " Mme " in got[3]
+
+
 @needs_tokenizers
 def test_byte_pairs_equal_the_library():
     pairs = byte_pairs.load_ranks(f"{TOKENIZERS}/byte_bpe_50k.tiktoken")

@@ -22,13 +22,15 @@ KINDS = {
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\d+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?:password|passwd|secret|token|api_key) ?[=:] ?\"?[A-Za-z0-9_+/.-]{8,}",
-    "man": r"(?<!\p{L})(?:Mr|Herr|Monsieur|Señor|Господин)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
-    "woman": r"(?<!\p{L})(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "secret": r"(?i:password|passwd|secret|token|api_key) ?[=:] ?\"?[A-Za-z0-9_+/.-]{8,}",
+    "man": r"(?<!\p{L})(?:Mr|Dr|Herr|Monsieur|M(?=\.)|Señor|Sr|Господин)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "woman": r"(?<!\p{L})(?:Mrs|Ms|Frau|Madame|Mme|Señora|Sra|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 ENTITY = "|".join(KINDS.values())
 #: One of these, or digits, stand in every entity; looking for them first spares most texts the patterns.
-SIGNS = ["@", "AKIA", "password", "passwd", "secret", "token", "api_key", "Mr", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Госпо"]
+SIGNS = ["@", "AKIA", "Mr", "Ms", "Dr", "Herr", "Frau", "Monsieur", "M. ", "Madame", "Mme", "Señor", "Sr", "Госпо"]
+#: The same for secrets, in any case.
+SECRET_SIGNS = ["password", "passwd", "secret", "token", "api_key"]
 
 
 def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
@@ -62,7 +64,7 @@ def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
     def formatted(text: Column) -> Column:
         return F.array_join(F.transform(F.split(text, ""), character), "")
 
-    secret_name = r"^[a-z_]+ ?[=:] ?\"?"
+    secret_name = r"^[A-Za-z_]+ ?[=:] ?\"?"
     email = F.concat(formatted(F.substring_index(entity, "@", 1)), F.lit("@mail"), number(97, 1000).cast("string"), F.lit(".example."), F.substring_index(entity, ".", -1))
     return (F.when(kind("email"), email)
             .when(kind("ip"), F.concat_ws(".", F.lit("10"), *(number(k, 256).cast("string") for k in (1, 5, 9))))
@@ -94,6 +96,7 @@ def replace_entities(docs: DataFrame, secret_key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     signs = reduce(or_, (F.contains(F.col("text"), F.lit(s)) for s in SIGNS), F.col("text").rlike("[0-9]{2}|[0-9][.][0-9]"))
+    signs = reduce(or_, (F.contains(F.lower("text"), F.lit(s)) for s in SECRET_SIGNS), signs)
     has = F.coalesce(F.when(signs, F.col("text").rlike(ENTITY)), F.lit(False))
     rows = docs.where(has).select(F.struct(*docs.columns).alias("row"), found.alias("found"), F.split("text", ENTITY, -1).alias("between"))
     rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "with_entities")
