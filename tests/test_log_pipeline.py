@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from tests.otlp_docs import document, record
+from tidewatch.plans import logs
 from tidewatch.sources.otlp import ingest_otlp_logs, rejected_documents, replay_records
 
 
@@ -371,3 +372,16 @@ def test_correlations_match_python_and_duckdb(spark, sf001):
     want = normalized([(s, h, errors[(s, h)] if (s, h) in logs_side else None, cpu.get((s, h))) for s, h in keys])
     got = normalized(telemetry.correlate_metrics(spark, sf001).collect())
     assert not mismatches(got, want)
+
+
+def test_export_writes_ordered_part_files(spark, tmp_path, monkeypatch):
+    rows = spark.range(500).selectExpr("499 - id AS seq_no", "499 - id AS n")
+    monkeypatch.setattr(logs, "log_attribute_query", lambda spark, data_dir: rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        logs.export_attribute_query(spark, "", str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert len(parts) > 1
+    assert [int(line) for part in parts for line in part.read_text().split()] == list(range(500))

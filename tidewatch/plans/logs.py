@@ -177,9 +177,9 @@ def correlate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_attribute_query(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the attribute query as headerless CSV (strings quoted, numbers bare, maps as
-    sorted ``{'k':'v'}`` text) in ``seq_no`` order, one file; returns the rows written."""
+    sorted ``{'k':'v'}`` text) in ``seq_no`` order, in part files that follow each other by name; returns the rows written."""
     from tidewatch.sources.sinks import export_csv
 
     rows = log_attribute_query(spark, data_dir)
-    export_csv(rows.orderBy("seq_no").coalesce(1).drop("seq_no"), path)
+    export_csv(rows.orderBy("seq_no").drop("seq_no"), path)
     return rows
