@@ -6,7 +6,7 @@ text.  All work is vectorised over the bytes of a slice of texts; a text is neve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +42,9 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int
         start = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and the number of words of each text (0 for null)."""
-    lowered = pc.utf8_lower(pc.fill_null(texts, "")).cast(pa.large_string())
+def word_hashes(texts: pa.Array, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, after ``lower``, and the number of words of each text (0 for null)."""
+    lowered = lower(pc.fill_null(texts, "")).cast(pa.large_string())
     if isinstance(lowered, pa.ChunkedArray):
         lowered = lowered.combine_chunks()
     offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset : lowered.offset + len(lowered) + 1]
