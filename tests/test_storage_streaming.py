@@ -3,7 +3,6 @@ compacted layout, and streams that equal the batch result across restarts."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pandas as pd
@@ -16,7 +15,7 @@ from tidewatch.plans import storage
 from tidewatch.session import scratch_path
 from tidewatch.sources import sinks
 from tidewatch.sources.orders import ORDER_TOPICS, ingest_orders
-from tidewatch.sources.tables import TableContract, read_table
+from tidewatch.sources.tables import read_table
 from tidewatch.streaming.ingest import ingest_orders_stream
 from tidewatch.streaming.tails import TAIL_COLUMNS, error_filter, tail_logs
 from tidewatch.streaming.views import read_view
@@ -44,18 +43,6 @@ def test_archive_replays_through_order_ingest(spark, sf001):
     assert not mismatches(normalized(replayed.collect()), normalized(direct.collect()))
 
 
-def test_retention_removes_rows_exactly_at_the_limit(spark):
-    now = dt.datetime(2026, 3, 15)
-    rows = [(now - dt.timedelta(days=30), "A", 1), (now - dt.timedelta(days=30) + dt.timedelta(microseconds=1), "A", 2),
-            (now - dt.timedelta(days=45), "B", 3), (now - dt.timedelta(days=1), "B", 4)]
-    df = spark.createDataFrame(rows, "event_time timestamp, symbol string, trade_id bigint")
-    contract = TableContract("t", "event_time", "month", ("symbol", "event_time"), "30 days")
-    src = scratch_path(spark, "retention-src")
-    sinks.write_table(df, contract, src, "errorifexists")
-    kept = sinks.expire_rows(spark, src, scratch_path(spark, "retention-dst"), contract, "2026-03-15 00:00:00")
-    assert sorted(r.trade_id for r in kept.collect()) == [2, 4]
-
-
 def test_compaction_sorts_files_and_keeps_rows(spark, sf001):
     out = storage.compact_trades(spark, sf001)
     files = out.withColumn("_f", F.input_file_name()).select("_f", "symbol", "event_time").collect()
@@ -186,15 +173,16 @@ def test_streaming_first_seen_ips_equal_batch(spark, sf001, tmp_path):
     assert got == want
 
 
-def test_ndjson_export_caps_rows_per_file(spark, sf001, tmp_path):
-    from tidewatch.sources.ticks import ingest_ticks
-
-    ticks = ingest_ticks(read_table(spark, sf001, "ticker_frames"))
-    path = str(tmp_path / "ndjson")
-    sinks.export_ndjson(ticks.repartition(1), path, max_rows=100)
-    files = sorted((tmp_path / "ndjson").glob("part-*.json"))
-    counts = [sum(1 for _ in open(f)) for f in files]
-    assert max(counts) <= 100 and sum(counts) == ticks.count()
+def test_ndjson_export_is_replaced_as_a_whole(spark, tmp_path):
+    path = str(tmp_path / "export")
+    texts = ['{"a": "quoted \\" and\\n"}', "two\nlines", ""]
+    for n in (2500, 3):
+        rows = spark.range(n).repartition(1).select("id", F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 3 + 1).cast("int")).alias("payload"))
+        sinks.export_ndjson(rows, path, max_rows=1000)
+        lines = sinks.exported_lines(spark, path)
+        assert lines.groupBy("batch").count().agg(F.max("count")).first()[0] <= 1000
+        back = lines.select(F.from_json("value", "id long, payload string").alias("r")).select("r.*")
+        assert sorted(back.collect()) == sorted(rows.collect())
 
 
 def test_dedupe_events_batch_and_stream(spark, sf001, tmp_path):

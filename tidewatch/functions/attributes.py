@@ -67,6 +67,18 @@ def entries_from_object(obj: str) -> Column:
     )
 
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-])"
+_BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+
+
+def numbers_as_text(json_text: Column) -> Column:
+    """JSON text with each number in quotes, so that parsing keeps its digits as they were sent.
+
+    Every match begins where the last one ended and skips whole strings, so digits inside strings stay as they are.
+    """
+    return F.regexp_replace(json_text, f"(?s){_BEFORE_NUMBER}({_NUMBER})", '$1"$2"')
+
+
 def last_key_wins(entries: str) -> Column:
     """Drop entries whose key appears again later in the array column ``entries``."""
     return F.expr(_last_key_wins_sql(_q(entries)))
@@ -124,6 +136,39 @@ def _leaves(key: str, value, tagged: bool) -> dict[str, str | None]:
     return found
 
 
+def _plain_json(value) -> str:
+    """JSON text of a tagged value, without the tags and with numbers as they were sent."""
+    if isinstance(value, dict) and isinstance(value.get("values"), list):
+        inner = value["values"]
+        if inner and all(isinstance(x, dict) and "key" in x for x in inner):
+            return "{" + ",".join(f"{json.dumps(x['key'], ensure_ascii=False)}:{_plain_json(x.get('value'))}" for x in inner) + "}"
+        return "[" + ",".join(map(_plain_json, inner)) + "]"
+    if not isinstance(value, dict) or not value:
+        return "null"
+    kind, inner = next(iter(value.items()))
+    if kind in ("kvlistValue", "arrayValue"):
+        return ("{}" if kind == "kvlistValue" else "[]") if not (inner or {}).get("values") else _plain_json(inner)
+    return str(inner).lower() if kind == "boolValue" else str(inner) if kind in ("intValue", "doubleValue") else json.dumps(inner, ensure_ascii=False)
+
+
+def _plain_nested(nested: pd.Series) -> pd.Series:
+    def plain(text: str | None) -> dict[str, str] | None:
+        return None if text is None else {e["key"]: _plain_json({k: json.loads(v, parse_int=str, parse_float=str) for k, v in e["value"].items()}) for e in json.loads(text)}
+
+    return nested.map(plain)
+
+
+#: Nested values of a map body by key, as plain JSON text, from :func:`nested_key_values`.
+plain_nested = F.pandas_udf(_plain_nested, MapType(StringType(), StringType())).asNondeterministic()
+
+
+def nested_key_values(kvs: str) -> Column:
+    """The entries of a tagged key/value list whose values are lists or maps, as JSON text; NULL for most rows, which have none."""
+    nested = "e -> e.value.kvlistValue IS NOT NULL OR e.value.arrayValue IS NOT NULL"
+    return F.expr(f"CASE WHEN exists({_q(kvs)}, {nested}) THEN to_json(transform(filter({_q(kvs)}, {nested}), "
+                  "e -> named_struct('key', e.key, 'value', named_struct('kvlistValue', e.value.kvlistValue, 'arrayValue', e.value.arrayValue)))) END")
+
+
 def _flatten_nested(nested: pd.Series) -> pd.Series:
     def flat(text: str | None) -> dict[str, str | None] | None:
         if text is None:
@@ -147,9 +192,6 @@ def _variant_text_sql(v: str) -> str:
     return (
         f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') "
         f"WHEN {t} = 'BOOLEAN' THEN lower(try_variant_get({v}, '$', 'string')) "
-        f"WHEN {t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') OR {t} RLIKE '^DECIMAL\\\\((19|[2-9][0-9]),0\\\\)$' "
-        f"THEN try_variant_get({v}, '$', 'string') "
-        f"WHEN startswith({t}, 'DECIMAL') OR {t} IN ('DOUBLE', 'FLOAT') THEN cast(try_variant_get({v}, '$', 'double') AS STRING) "
         f"WHEN {t} = 'NULL' THEN CAST(NULL AS STRING) "
         f"ELSE to_json({v}) END"
     )
@@ -157,9 +199,8 @@ def _variant_text_sql(v: str) -> str:
 
 def entries_to_map(entries: str) -> Column:
     """A ``map<string,string>`` (keys sorted) from a variant entries column, the last
-    duplicate key winning.  Leaves become text: strings as is, booleans true/false,
-    integers as digits, other numbers in shortest decimal form (``151.0``, ``1.5``)
-    as JSON writes them; anything still nested as JSON text."""
+    duplicate key winning.  Leaves become text: strings as is, booleans true/false and
+    numbers as written (see :func:`numbers_as_text`); anything still nested as JSON text."""
     arr = _q(entries)
     return F.expr(
         f"map_from_entries(array_sort(transform({_last_key_wins_sql(arr)}, "

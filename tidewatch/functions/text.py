@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Masks applied to post text, in this order: (pattern, replacement).
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Repeated groups below are possessive (``*+``): Java's matcher recurses for each repeat of others and overflows on long texts.
+
+# Masks applied to post text, in this order: (pattern, replacement).  An address is looked for only where a run of its characters begins.
+EMAIL_PATTERN = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4_PATTERN = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
-PHONE_PATTERN = r"\+?\d(?:[ -]*\d){8,}"
+PHONE_PATTERN = r"\+?\d(?:[ -]*+\d){8,}+"
 HANDLE_PATTERN = r"@[\p{L}\p{N}_]+"
 MASKS = (
     (EMAIL_PATTERN, "[email]"),
@@ -34,8 +36,8 @@ def redact(text: Column) -> tuple[Column, Column]:
     return collapse_whitespace(current), count.cast("int")
 
 
-# Literals masked when grouping database statements by shape.
-SQL_STRING_LITERAL = r"'(?:[^']|'')*'"
+# Literals masked when grouping database statements by shape.  A doubled quote belongs to the literal if another quote can still close it.
+SQL_STRING_LITERAL = r"'(?:[^']++|''(?=[^']*+'))*+'"
 SQL_NUMBER_LITERAL = r"\b\d+(?:\.\d+)?\b"
 
 

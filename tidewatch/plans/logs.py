@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources import otlp
+from tidewatch.sources import forwarded, otlp
 from tidewatch.sources.tables import read_table
 
 
@@ -22,6 +22,12 @@ def ingest_otlp_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs(spark, data_dir)
 
 
+def ingest_forwarded_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows of both receivers: forwarded records and OTLP documents."""
+    records = read_table(spark, data_dir, "collector_inputs").where("signal = 'logs'")
+    return forwarded.merge_with_otlp(forwarded.ingest_forwarded_logs(records), logs(spark, data_dir))
+
+
 def route_replay_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session-replay records, as the router sends them to the replay table."""
     return otlp.replay_records(_docs(spark, data_dir))

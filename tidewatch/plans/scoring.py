@@ -146,8 +146,3 @@ def social_buzz_rows(posts: DataFrame, model: PipelineModel, quote: str = "USDT"
     )
 
 
-def ingest_social_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched posts (score, label, token count, embedding) for the social_buzz table."""
-    posts = distinct_posts(spark, data_dir).filter(F.col("token_symbol").isNotNull() & ~F.col("token_symbol").isin(*NO_TOKEN))
-    model = train_scorer(posts)
-    return social_buzz_rows(posts, model)

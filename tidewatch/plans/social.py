@@ -19,6 +19,11 @@ def ingest_social_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.ingest_social_sentiment(_raw(spark, data_dir))
 
 
+def ingest_social_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """social_buzz rows from the messages of the scoring service."""
+    return s.ingest_social_buzz(read_table(spark, data_dir, "enriched_posts"))
+
+
 # Token values that mean "no token": empty, and the text null.
 NO_TOKEN = ("", "null")
 

@@ -14,6 +14,8 @@ from tidewatch.sources import sinks
 from tidewatch.sources.orders import decode_order_messages
 from tidewatch.sources.social import SENTIMENT_TOPIC
 from tidewatch.sources.tables import CONTRACTS, TableContract, read_table
+from tidewatch.sources.ticks import ingest_ticks
+from tidewatch.sources.warehouse import Warehouse
 
 ORDER_IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
 _ORDERS_WITH_IDENTITY = TableContract("orders_by_message", "timestamp", "month", ("symbol", "timestamp", "orderId"), None)
@@ -74,16 +76,20 @@ TELEMETRY_NOW = "2026-02-20 00:00:00"
 
 def expire_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply retention to stored trades (30 days) and spans (72 hours) and count rows kept and removed."""
+    warehouse = Warehouse(spark, scratch_path(spark, "retention"), CONTRACTS)
     out = []
-    for table, name, contract, now in (
-        ("trades", "trades", CONTRACTS["trades"], FACT_NOW),
-        ("otel_spans", "otel_traces", CONTRACTS["otel_traces"], TELEMETRY_NOW),
-    ):
-        src = scratch_path(spark, f"{name}-stored")
-        rows = read_table(spark, data_dir, table)
-        sinks.write_table(rows, contract, src, "errorifexists")
-        kept = sinks.expire_rows(spark, src, scratch_path(spark, f"{name}-retained"), contract, now)
-        total = sinks.read_stored(spark, src, contract).count()
-        n_kept = kept.count()
-        out.append((table, n_kept, total - n_kept))
+    for landed, stored, now in (("trades", "trades", FACT_NOW), ("otel_spans", "otel_traces", TELEMETRY_NOW)):
+        warehouse.load("landed", {stored: read_table(spark, data_dir, landed)})
+        before = sum(f["n_rows"] for f in warehouse.folders(stored))
+        warehouse.expire(now, [stored])
+        kept = sum(f["n_rows"] for f in warehouse.folders(stored))
+        out.append((landed, kept, before - kept))
     return spark.createDataFrame(out, "table_name string, rows_kept bigint, rows_removed bigint")
+
+
+def export_market_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All market ticks as files of at most 1,000 JSON lines for bulk loading, read back with the file of each row."""
+    rows = ingest_ticks(read_table(spark, data_dir, "ticker_frames"))
+    lines = sinks.export_ndjson(rows.withColumn("event_time", F.unix_seconds("event_time")), scratch_path(spark, "ticks-export"))
+    parsed = lines.select("batch", F.from_json("value", rows.withColumn("event_time", F.unix_seconds("event_time")).schema).alias("t")).select("batch", "t.*")
+    return parsed.withColumn("event_time", F.timestamp_seconds("event_time"))

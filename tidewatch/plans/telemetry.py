@@ -9,6 +9,7 @@ from tidewatch.functions.attributes import add_missing, map_text
 from tidewatch.functions.text import statement_shape
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.series import previous_point
+from tidewatch.sources import otlp, scrape
 from tidewatch.sources.tables import read_table
 
 ERROR_STATUS = "STATUS_CODE_ERROR"
@@ -183,14 +184,17 @@ def _rising(bounds: Column) -> Column:
     )
 
 
+def _is_valid() -> Column:
+    kind = F.col("MetricType")
+    rising = (F.size("BucketCounts") == F.size("ExplicitBounds") + 1) & _rising(F.col("ExplicitBounds"))
+    return F.coalesce((kind.isin("gauge", "sum") & F.col("Value").isNotNull()) | ((kind == "histogram") & rising), F.lit(False))
+
+
 def valid_points(points: DataFrame) -> DataFrame:
     """Gauge and sum points with a value; histograms whose counts have one more item than
     their strictly rising bounds.  Columns of the other kinds are blanked."""
-    kind = F.col("MetricType")
-    hist_ok = (F.size("BucketCounts") == F.size("ExplicitBounds") + 1) & _rising(F.col("ExplicitBounds"))
-    ok = (kind.isin("gauge", "sum") & F.col("Value").isNotNull()) | ((kind == "histogram") & F.coalesce(hist_ok, F.lit(False)))
-    is_hist = kind == "histogram"
-    return points.filter(ok).select(
+    is_hist = F.col("MetricType") == "histogram"
+    return points.filter(_is_valid()).select(
         "TimeUnix", "MetricName", "MetricType", "ServiceName", "ResourceAttributes", "Attributes",
         F.when(~is_hist, F.col("Value")).alias("Value"),
         F.when(is_hist, F.col("Count")).alias("Count"),
@@ -205,6 +209,21 @@ def ingest_otlp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_points(distinct_points(_points(spark, data_dir)))
 
 
+def malformed_points(points: DataFrame) -> DataFrame:
+    """Quarantine: the points that :func:`valid_points` leaves out."""
+    return points.where(~_is_valid())
+
+
+def ingest_scraped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric rows from the landed lines of scraped metric pages."""
+    return scrape.ingest_scraped_metrics(read_table(spark, data_dir, "scrape_lines"))
+
+
+def ingest_otlp_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span rows from the trace documents that the collector received."""
+    return otlp.ingest_otlp_traces(read_table(spark, data_dir, "collector_inputs").where("signal = 'traces'"), "record")
+
+
 def split_metrics(points: DataFrame) -> dict[str, DataFrame]:
     return {k: points.filter(F.col("MetricType") == k) for k in ("gauge", "sum", "histogram")}
 

@@ -89,6 +89,12 @@ def ingest_orders(raw: DataFrame) -> DataFrame:
     return decode_order_messages(raw).filter(F.col("reject_reason").isNull()).select(*ORDER_COLUMNS)
 
 
+def stored_orders(raw: DataFrame) -> DataFrame:
+    """Rows for the stored orders table: also the topic, and an identity that all copies of a message share."""
+    return decode_order_messages(raw).filter(F.col("reject_reason").isNull()).select(
+        *ORDER_COLUMNS, "topic", message_identity(F.col("topic"), F.col("value")).alias("message"))
+
+
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Quarantine rows: the untouched message with its offset and a reason."""
     return decode_order_messages(raw).filter(F.col("reject_reason").isNotNull()).select(

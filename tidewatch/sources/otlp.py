@@ -24,6 +24,9 @@ from tidewatch.functions.attributes import (
     last_key_wins,
     leaf_entries,
     nested_json,
+    nested_key_values,
+    numbers_as_text,
+    plain_nested,
     upsert,
 )
 from tidewatch.functions.severity import resolve_severity
@@ -93,11 +96,12 @@ def _json_span_items(text: Column) -> Column:
     """The span from the first ``{`` to the last ``}`` wrapped in ``[...]`` and parsed:
     an array with exactly one object item when the span is one JSON object."""
     span = F.regexp_extract(text, r"(?s)\{.*\}", 0)
-    return F.when(span != "", F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), span, F.lit("]"))), "$", "array<variant>"))
+    return F.when(span != "", F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), numbers_as_text(span), F.lit("]"))), "$", "array<variant>"))
 
 
 def process_logs(records: DataFrame) -> DataFrame:
-    """The log pipeline over non-replay records (see the module docstring).
+    """The log pipeline over non-replay records (see the module docstring).  ``_attrs`` holds the attributes as a tagged
+    key/value list, or ``_entries`` holds them as entries.
 
     Written as a few consecutive projections so that each intermediate (the
     parsed JSON span, the merged entries) is computed once per record.
@@ -107,14 +111,16 @@ def process_logs(records: DataFrame) -> DataFrame:
         "*", _json_span_items(body["stringValue"]).alias("_items")
     ).withColumn("_obj", F.when(F.size("_items") == 1, F.col("_items")[0]))
     one = F.try_variant_get(F.col("_obj"), "$", "map<string,variant>").isNotNull()
-    attr_entries = entries_from_key_values("_attrs")
+    attr_entries = F.col("_entries") if "_entries" in records.columns else entries_from_key_values("_attrs")
     staged = staged.select(
         "*", F.when(one, F.concat(attr_entries, entries_from_object("_obj"))).otherwise(attr_entries).alias("_merged")
     )
     staged = staged.select("*", last_key_wins("_merged").alias("_unique"))
     staged = staged.select(*[c for c in staged.columns if c not in ("_merged",)], flatten_entries("_unique").alias("_flat"))
     staged = staged.select("*", leaf_entries("_flat").alias("_leaves"), flatten_nested(nested_json("_flat")).alias("_deep"))
-    staged = staged.select("*", entries_to_map("_leaves").alias("_shallow"), key_values_to_map("_body.kvlistValue.values").alias("_map_body"))
+    staged = staged.select("*", entries_to_map("_leaves").alias("_shallow"), key_values_to_map("_body.kvlistValue.values").alias("_plain_map"),
+                           plain_nested(nested_key_values("_body.kvlistValue.values")).alias("_nested_map"))
+    staged = staged.withColumn("_map_body", F.when(F.col("_nested_map").isNull(), F.col("_plain_map")).otherwise(upsert("_plain_map", "_nested_map")))
     staged = staged.withColumn("_flat_map", F.when(F.col("_deep").isNull(), F.col("_shallow")).otherwise(upsert("_shallow", "_deep")))
     attributes = F.when(body["kvlistValue"].isNotNull(), upsert("_flat_map", "_map_body")).otherwise(F.col("_flat_map"))
     sev_text, sev_number = resolve_severity(F.col("_sev_text"), F.col("_sev_number"), body["stringValue"])
@@ -167,9 +173,8 @@ def _enum_name(value: Column, names: tuple[str, ...]) -> Column:
     return F.when(value.rlike(r"^\d+$"), by_number).otherwise(value)
 
 
-def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """One span row per span of each parseable OTLP/JSON trace document; Duration is
-    end - start in nanoseconds.  No other transform is applied."""
+def trace_spans(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """One row per span of each parseable OTLP/JSON trace document, with ``reject_reason``: a span needs both ids and both times."""
     parsed = docs.withColumn("_doc", F.from_json(F.col(doc_col), TRACE_DOCUMENT, {"columnNameOfCorruptRecord": _CORRUPT}))
     ok = is_one_object(F.col(doc_col)) & F.col(f"_doc.{_CORRUPT}").isNull()
     rs = parsed.filter(ok).select(F.explode("_doc.resourceSpans").alias("rs"))
@@ -177,6 +182,7 @@ def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     spans = res.select("ResourceAttributes", F.explode("ss.spans").alias("s"))
     start = F.col("s.startTimeUnixNano").try_cast("long")
     end = F.col("s.endTimeUnixNano").try_cast("long")
+    no_id = (F.coalesce(F.col("s.traceId"), F.lit("")) == "") | (F.coalesce(F.col("s.spanId"), F.lit("")) == "")
     return spans.select(
         F.timestamp_micros(F.floor(start.cast("decimal(20,0)") / F.lit(1000)).cast("long")).alias("Timestamp"),
         start.alias("time_unix_nano"),
@@ -191,4 +197,10 @@ def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
         F.coalesce(F.col("s.status.message"), F.lit("")).alias("StatusMessage"),
         "ResourceAttributes",
         key_values_to_map("s.attributes").alias("SpanAttributes"),
+        F.when(no_id, "no_id").when(start.isNull() | end.isNull(), "bad_time").alias("reject_reason"),
     )
+
+
+def ingest_otlp_traces(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """The trace table's rows: Duration is end - start in nanoseconds, and no other transform is applied."""
+    return trace_spans(docs, doc_col).where("reject_reason IS NULL").drop("reject_reason")

@@ -8,11 +8,16 @@ takes the scrape time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE = r"^([a-zA-Z_:][a-zA-Z0-9_:]*)(\{(.*)\})?\s+(\S+)(\s+(-?\d+))?\s*$"
-_LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+from tidewatch.functions.attributes import last_key_wins
+
+# Repeats are possessive, so that long label values cannot overflow Java's matcher.
+_LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*+)="((?:[^"\\]++|\\.)*+)"'
+_LABELS = rf"(?:{_LABEL.replace('([', '(?:[', 1).replace('((?:', '(?:(?:', 1)}(?:,|(?=\}})))*+"
+_VALUE = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+|[+-]?Inf|NaN"
+_SAMPLE = rf"^([a-zA-Z_:][a-zA-Z0-9_:]*+)(?:\{{({_LABELS})\}})?+\s++({_VALUE})(?:\s++(-?[0-9]++))?+$"
 
 
 def _unescape(c):
@@ -23,25 +28,28 @@ def _unescape(c):
     return F.replace(c, aside, F.lit("\\"))
 
 
+def _carries_sample(text: Column) -> Column:
+    return (text != "") & ~text.startswith("#")
+
+
 def ingest_scraped_metrics(lines: DataFrame, text_col: str = "line", time_col: str = "scraped_at") -> DataFrame:
-    """One row per sample line: name, labels (map), value (double; NaN and +Inf accepted) and time."""
-    t = F.trim(F.col(text_col))
-    samples = lines.filter(~t.startswith("#") & (t != "") & t.rlike(_SAMPLE))
-    labels = F.regexp_extract(t, _SAMPLE, 3)
-    names = F.regexp_extract_all(labels, F.lit(_LABEL), 1)
-    values = F.transform(F.regexp_extract_all(labels, F.lit(_LABEL), 2), _unescape)
-    raw_value = F.regexp_extract(t, _SAMPLE, 4)
-    value = (
-        F.when(raw_value == "+Inf", F.lit(float("inf")))
-        .when(raw_value == "-Inf", F.lit(float("-inf")))
-        .when(raw_value == "NaN", F.lit(float("nan")))
-        .otherwise(raw_value.try_cast("double"))
-    )
-    ts_ms = F.regexp_extract(t, _SAMPLE, 6)
-    time = F.when(ts_ms != "", F.timestamp_millis(ts_ms.try_cast("long"))).otherwise(F.col(time_col))
-    return samples.select(
-        F.regexp_extract(t, _SAMPLE, 1).alias("name"),
-        F.map_from_arrays(names, values).alias("labels"),
-        value.alias("value"),
-        time.alias("time"),
-    ).filter(F.col("value").isNotNull())
+    """One row per sample line: name, labels (map), value (double; NaN and +Inf accepted) and time.
+
+    Of a label that a line repeats, the last value counts.
+    """
+    text = F.trim(F.col(text_col))
+    samples = lines.where(_carries_sample(text) & text.rlike(_SAMPLE)).select(time_col, *(
+        F.regexp_extract(text, _SAMPLE, i).alias(name) for i, name in enumerate(("name", "_text", "_value", "_ms"), 1)))
+    pairs = F.arrays_zip(F.regexp_extract_all("_text", F.lit(_LABEL), F.lit(1)).alias("k"),
+                         F.transform(F.regexp_extract_all("_text", F.lit(_LABEL), F.lit(2)), _unescape).alias("v"))
+    value = F.when(F.col("_value").endswith("Inf"), F.when(F.col("_value").startswith("-"), float("-inf")).otherwise(float("inf"))).otherwise(
+        F.col("_value").try_cast("double"))
+    return samples.withColumn("_labels", pairs).select(
+        "name", F.map_from_entries(last_key_wins("_labels")).alias("labels"), value.alias("value"),
+        F.when(F.col("_ms") != "", F.timestamp_millis(F.col("_ms").try_cast("long"))).otherwise(F.col(time_col)).alias("time"))
+
+
+def rejected_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Quarantine: lines that should hold a sample and don't."""
+    text = F.trim(F.col(text_col))
+    return lines.where(_carries_sample(text) & ~text.rlike(_SAMPLE))

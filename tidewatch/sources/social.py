@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.fence import fenced
-from tidewatch.functions.text import is_one_object
+from tidewatch.functions.text import is_one_object, strip
 
 # Sentiment labels of the topic and their numeric codes.
 LABEL_CODES = {"NEG": -1, "NEU": 0, "POS": 1}
@@ -85,3 +85,35 @@ def posts(raw: DataFrame) -> DataFrame:
     decoded = decode_sentiment_messages(raw).filter(F.col("status").isNotNull() & F.col("post_id").isNotNull())
     first = F.min(F.struct("kafka_offset", *[c for c in decoded.columns if c not in ("kafka_offset", "post_id")]))
     return decoded.groupBy("post_id").agg(first.alias("p")).select("post_id", "p.*")
+
+
+BUZZ_COLUMNS = ["event_time", "symbol", "source", "language", "text", "sentiment_score", "sentiment_label", "tokens_count", "embedding", "metadata"]
+_BUZZ_SCHEMA = f"event_time string, symbol string, source string, language string, text string, sentiment_score string, sentiment_label string, tokens_count string, embedding array<float>, metadata string, {_CORRUPT} string"
+
+
+def decode_enriched_posts(raw: DataFrame) -> DataFrame:
+    """Messages of the scoring service as social_buzz rows, with ``reject_reason`` (NULL when accepted).
+
+    Labels are trimmed and lower-cased and must be in the vocabulary, and scores lie in [-1, 1].  A missing token count
+    is 0, a missing symbol or metadata text is empty, and so is a missing embedding.
+    """
+    p = raw.withColumn("_j", F.from_json("value", _BUZZ_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
+    is_object = is_one_object(F.col("value")) & F.col(f"_j.{_CORRUPT}").isNull()
+    time = F.when(F.col("_j.event_time").rlike(r"^\d{4}-\d{2}-\d{2}T"), F.col("_j.event_time").try_cast("timestamp"))
+    label, score = F.lower(strip(F.col("_j.sentiment_label"))), F.col("_j.sentiment_score").try_cast("double")
+    reason = (F.when(~is_object, "bad_json").when(time.isNull(), "bad_time")
+              .when(~F.coalesce(label.isin(*BUZZ_LABELS.values()), F.lit(False)), "bad_label").when(~F.coalesce(F.abs(score) <= 1, F.lit(False)), "bad_score"))
+    return fenced(p.select(
+        *[c for c in raw.columns if c not in BUZZ_COLUMNS], time.alias("event_time"),
+        *(F.coalesce(f"_j.{c}", F.lit("")).alias(c) for c in ("symbol", "source", "language", "text")), score.cast("float").alias("sentiment_score"),
+        label.alias("sentiment_label"), F.coalesce(F.col("_j.tokens_count").try_cast("long"), F.lit(0)).alias("tokens_count"),
+        F.coalesce("_j.embedding", F.array().cast("array<float>")).alias("embedding"), F.coalesce("_j.metadata", F.lit("")).alias("metadata"), reason.alias("reject_reason")))
+
+
+def ingest_social_buzz(raw: DataFrame) -> DataFrame:
+    """The social_buzz rows: accepted messages, one row per message (no dedupe)."""
+    return decode_enriched_posts(raw).where("reject_reason IS NULL").select(*BUZZ_COLUMNS)
+
+
+def buzz_rejects(raw: DataFrame) -> DataFrame:
+    return decode_enriched_posts(raw).where("reject_reason IS NOT NULL").select(*raw.columns, "reject_reason")

@@ -26,6 +26,10 @@ LANDED_TABLES = (
     "otel_log_docs",
     "otel_spans",
     "metric_points",
+    "enriched_posts",
+    "user_accounts",
+    "collector_inputs",
+    "scrape_lines",
 )
 
 
@@ -34,7 +38,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 # Landed tables whose rows are raw text decoded row by row (JSON payloads and documents).
-RAW_TEXT_TABLES = ("order_messages", "sentiment_messages", "frontend_batches", "ticker_frames", "otel_log_docs")
+RAW_TEXT_TABLES = ("order_messages", "sentiment_messages", "frontend_batches", "ticker_frames", "otel_log_docs", "enriched_posts", "collector_inputs")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     use_utc(spark)
     allow_repeated_keys(spark)
-    df =spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
     if name in RAW_TEXT_TABLES:
         df = spread(df)
     return df
