@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.ranking import position_within
 from tidewatch.sources import forwarded, otlp
 from tidewatch.sources.tables import read_table
 
@@ -181,6 +182,22 @@ def correlate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans_with_replay(read_table(spark, data_dir, "otel_spans"), route_replay_logs(spark, data_dir))
 
 
+def session_timeline(replay: DataFrame, logs_df: DataFrame, spans: DataFrame) -> DataFrame:
+    """Replay records, logs and spans of each trace that has a replay record, in time order per trace."""
+    def events(df: DataFrame, kind: str, status: str, label: str) -> DataFrame:
+        return df.where("TraceId != ''").select("TraceId", F.lit(kind).alias("kind"), "time_unix_nano", "SpanId", "ServiceName", F.col(status).alias("status"), F.col(label).alias("label"))
+
+    shown = events(replay, "replay", "SeverityText", "Body")
+    others = events(logs_df, "log", "SeverityText", "Body").unionByName(events(spans, "span", "StatusCode", "SpanName"))
+    found = shown.unionByName(others.join(shown.select("TraceId").distinct(), "TraceId", "left_semi"))
+    return position_within(found, ["TraceId"], "time_unix_nano").select("TraceId", "position", "kind", "time_unix_nano", "SpanId", "ServiceName", "status", "label")
+
+
+def replay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that is known about each replayed session, in one list by time."""
+    return session_timeline(route_replay_logs(spark, data_dir), logs(spark, data_dir), distinct_spans(spark, data_dir))
+
+
 def export_attribute_query(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the attribute query as headerless CSV (strings quoted, numbers bare, maps as
     sorted ``{'k':'v'}`` text) in ``seq_no`` order, in part files that follow each other by name; returns the rows written."""

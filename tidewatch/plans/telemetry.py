@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.attributes import add_missing, map_text
 from tidewatch.functions.text import statement_shape
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.series import previous_point
+from tidewatch.operators.trees import resolve_roots
 from tidewatch.sources import otlp, scrape
 from tidewatch.sources.tables import read_table
 
@@ -136,8 +137,6 @@ def attribute_deltas(spans: DataFrame, selected: Column, top_k: int = 20) -> Dat
         (F.try_divide(F.col("_r"), F.lit(n_rest)) if n_rest else F.lit(None).cast("double")).alias("rest_share"),
     ).withColumn("delta", F.coalesce(F.col("sel_share"), F.lit(0.0)) - F.coalesce(F.col("rest_share"), F.lit(0.0)))
     top = shares.orderBy(F.abs("delta").desc(), F.col("attr").asc(), F.col("value").asc()).limit(top_k)
-    from pyspark.sql import Window
-
     return top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.abs("delta").desc(), F.col("attr").asc(), F.col("value").asc())).cast("int")
     ).select("rank", "attr", "value", "sel_share", "rest_share", "delta")
@@ -261,8 +260,6 @@ def histogram_merge(points: DataFrame, qs: dict[str, float] | None = None) -> Da
     running sum per group finds the bucket holding each quantile's rank.  A
     group's window holds one row per bucket, never one per point.
     """
-    from pyspark.sql import Window
-
     qs = qs or {"p50": 0.5, "p95": 0.95}
     h = distinct_points(points.filter(F.col("MetricType") == "histogram")).filter(
         F.size("BucketCounts") == F.size("ExplicitBounds") + 1
@@ -319,18 +316,12 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_trees(spans: DataFrame) -> DataFrame:
-    """Parent, depth and root of every span; spans with an empty or missing parent are roots."""
-    from tidewatch.operators.trees import resolve_roots
-
+    """Parent, depth and root of every span; spans with an empty or missing parent, or on a cycle, are roots."""
     s = spans.select("TraceId", "SpanId", "ParentSpanId")
-    ids = s.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.lit(True).alias("parent_exists"))
-    linked = s.join(ids, ["TraceId", "ParentSpanId"], "left").withColumn(
-        "parent_exists", F.coalesce(F.col("parent_exists"), F.lit(False))
-    )
-    edges = linked.withColumn("_parent", F.when(F.col("parent_exists"), F.col("ParentSpanId")))
-    roots = resolve_roots(edges, ["TraceId"], "SpanId", "_parent")
-    return linked.join(roots, ["TraceId", "SpanId"]).select(
-        "TraceId", "SpanId", "ParentSpanId", "parent_exists", "depth", F.col("root").alias("root_span_id")
+    ids = s.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.col("SpanId").alias("_parent"))
+    roots = resolve_roots(s.join(ids, ["TraceId", "ParentSpanId"], "left"), ["TraceId"], "SpanId", "_parent")
+    return s.join(roots, ["TraceId", "SpanId"]).select(
+        "TraceId", "SpanId", "ParentSpanId", (F.col("depth") > 0).alias("parent_exists"), "depth", F.col("root").alias("root_span_id")
     )
 
 
@@ -339,6 +330,58 @@ def span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_trees(distinct_spans(_spans(spark, data_dir)))
 
 
+def service_calls(spans: DataFrame) -> DataFrame:
+    """Calls, errors and latency between services: a call is a span whose parent belongs to another service."""
+    parents = spans.select("TraceId", F.col("SpanId").alias("ParentSpanId"), F.col("ServiceName").alias("caller"))
+    keys = ["caller", "callee"]
+    calls = spans.join(parents, ["TraceId", "ParentSpanId"]).where("caller != ServiceName").select(
+        "caller", F.col("ServiceName").alias("callee"), (F.col("StatusCode") == ERROR_STATUS).alias("error"), (F.col("Duration") / F.lit(1e6)).alias("ms"))
+    counts = calls.groupBy(*keys).agg(F.count("*").alias("calls"), F.count_if("error").alias("errors"), F.avg("ms").alias("avg_ms"))
+    return counts.join(exact_quantiles(calls, keys, "ms", {"p95_ms": 0.95}).drop("n"), keys, "left").select(
+        *keys, "calls", "errors", (F.col("errors") / F.col("calls")).alias("error_rate"), "avg_ms", "p95_ms")
+
+
+def service_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services call which, how often, how fast and how often in vain."""
+    return service_calls(distinct_spans(_spans(spark, data_dir)))
+
+
+def self_times(spans: DataFrame, children_at_once: int = 10_000) -> DataFrame:
+    """``spans`` with ``self_ns``, the part of each span's time in which none of its direct children runs.
+
+    What a span's children cover is the length of their union.  A span with very many children is cut into stretches of
+    its time, each with its share of them, so no task has to order them all.
+    """
+    span = ["TraceId", "SpanId"]
+    times = spans.select(*span, F.col("time_unix_nano").alias("from"), (F.col("time_unix_nano") + F.col("Duration")).alias("to"))
+    children = spans.select("TraceId", F.col("ParentSpanId").alias("SpanId"), F.col("time_unix_nano").alias("a"), (F.col("time_unix_nano") + F.col("Duration")).alias("b"))
+    numbers = children.groupBy(*span).agg(F.count("*").alias("children"))
+    width = F.greatest(F.ceil((F.col("to") - F.col("from")) / F.ceil(F.col("children") / children_at_once)), F.lit(1)).cast("long")
+    inside = children.join(times.join(numbers, span).withColumn("width", width), span).select(
+        *span, "from", "width", F.greatest("a", "from").alias("a"), F.least("b", "to").alias("b")).where("a < b")
+    pieces = inside.withColumn("piece", F.explode(F.sequence(F.expr("(a - from) div width"), F.expr("(b - 1 - from) div width")))).select(
+        *span, "piece", F.greatest("a", F.col("from") + F.col("piece") * F.col("width")).alias("a"),
+        F.least("b", F.col("from") + (F.col("piece") + 1) * F.col("width")).alias("b"))
+    earlier = Window.partitionBy(*span, "piece").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.col("b") - F.greatest("a", F.coalesce(F.max("b").over(earlier), "a")), F.lit(0))
+    covered = pieces.select(*span, new.alias("covered")).groupBy(*span).agg(F.sum("covered").alias("covered"))
+    return spans.join(covered, span, "left").withColumn("self_ns", F.col("Duration") - F.coalesce("covered", F.lit(0))).drop("covered")
+
+
+def bottlenecks(spans: DataFrame) -> DataFrame:
+    """Number, total time and own time of spans per service and span name, and its share in the own time of all."""
+    groups = self_times(spans).groupBy("ServiceName", "SpanName").agg(F.count("*").alias("spans"), F.sum("Duration").alias("_total"), F.sum("self_ns").alias("_self"))
+    everything = groups.agg(F.sum("_self").alias("_all"))  # one row
+    return groups.join(F.broadcast(everything)).select(
+        "ServiceName", "SpanName", "spans", (F.col("_total") / F.lit(1e6)).alias("total_ms"), (F.col("_self") / F.lit(1e6)).alias("self_ms"),
+        F.try_divide(F.col("_self").cast("double"), F.col("_all").cast("double")).alias("self_share"))
+
+
+def trace_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where request time is spent: the time that spans work themselves instead of waiting for children."""
+    return bottlenecks(distinct_spans(_spans(spark, data_dir)))
+
+
 def errors_beside_cpu(logs_df: DataFrame, points: DataFrame, metric: str = "system.cpu.utilization", bucket: str = "1 hour") -> DataFrame:
     """Error-log counts and mean gauge value per service and bucket; each side is
     aggregated before a full outer join of the two rollups."""
