@@ -3,7 +3,9 @@ compacted layout, and streams that equal the batch result across restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pyarrow as pa
@@ -100,48 +102,67 @@ def test_live_tail_equals_batch_filter_and_resumes(spark, sf001, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_streaming_book_equals_batch_for_shuffled_arrival(spark, sf001, tmp_path):
-    import random
+def _in_pieces(source: str, landing, table: str, pieces: int, seed: int | None):
+    """Land rows of ``source`` piece by piece, shuffled or, without a ``seed``, by time; yields after each piece."""
+    rows = pq.read_table(f"{source}/{table}.parquet")
+    order = list(range(rows.num_rows))
+    if seed is None:
+        rows = rows.sort_by("event_time")
+    else:
+        random.Random(seed).shuffle(order)
+    size = -(-len(order) // pieces)
+    for i in range(pieces):
+        pq.write_table(rows.take(order[i * size : (i + 1) * size]), str(landing / f"{table}-{i:04d}.parquet"))
+        yield
 
+
+def test_streaming_book_equals_batch_for_any_order_of_arrival(spark, sf0001, tmp_path):
     from tidewatch.plans.books import rebuild
-    from tidewatch.streaming.books import rebuild_stream
+    from tidewatch.streaming.books import rebuild_stream, rebuilt_books
     from tidewatch.streaming.views import landed_stream
 
-    src = pq.read_table(f"{sf001}/book_updates.parquet").to_pandas()
-    src = src.sort_values("event_time").reset_index(drop=True)
-    # Arrival order shuffled within blocks of 20 updates (well inside the watermark delay).
-    order = []
-    for start in range(0, len(src), 20):
-        block = list(range(start, min(start + 20, len(src))))
-        random.Random(start).shuffle(block)
-        order += block
-    shuffled = src.iloc[order].reset_index(drop=True)
-    # A made-up marker far in the future moves the watermark past every real update at the end.
-    marker = shuffled.iloc[[0]].copy()
-    marker["symbol"], marker["seq"], marker["update_type"] = "ZZZFLUSH", -1, "flush"
-    marker["event_time"] = marker["event_time"] + pd.Timedelta(days=365)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for _ in _in_pieces(sf0001, landing, "book_updates", 3, 1):
+        rebuild_stream(landed_stream(spark, str(landing), "book_updates"), out, str(tmp_path / "cp")).awaitTermination()
+    want = rebuild(read_table(spark, sf0001, "book_updates"))
+    assert sorted(rebuilt_books(spark, out).collect()) == sorted(want.collect())
+
+
+def test_streamed_alerts_equal_the_batch_rules(spark, sf0001, tmp_path):
+    from tidewatch.plans import alerts
+    from tidewatch.streaming.alerts import WINDOW_RULES, read_alerts, start_alert_streams
+
     landing = tmp_path / "landing"
     landing.mkdir()
-    parts = [shuffled.iloc[i: i + 100] for i in range(0, len(shuffled), 100)] + [marker]
-    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "cp")
-    for i, part in enumerate(parts):
-        pq.write_table(pa.Table.from_pandas(part, schema=pq.read_schema(f"{sf001}/book_updates.parquet"), preserve_index=False),
-                       str(landing / f"book_updates-{i:04d}.parquet"))
-        stream = rebuild_stream(landed_stream(spark, str(landing), "book_updates"), "10 minutes")
-        q = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
-        q.awaitTermination()
-    q = rebuild_stream(landed_stream(spark, str(landing), "book_updates"), "10 minutes").writeStream.format("parquet").option(
-        "checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
-    q.awaitTermination()
-    got = {r.seq: ([(l.price, l.qty) for l in r.bids], [(l.price, l.qty) for l in r.asks]) for r in spark.read.parquet(sink).collect()}
-    want = {r.seq: ([(l.price, l.qty) for l in r.bids], [(l.price, l.qty) for l in r.asks])
-            for r in rebuild(read_table(spark, sf001, "book_updates")).collect()}
-    assert got == want
+    feeds = ["logins", "transfers", *(feed for feed, _, _ in WINDOW_RULES.values())]
+    for _ in zip(*(_in_pieces(sf0001, landing, feed, 2, None if feed in feeds[:2] else 2) for feed in feeds)):
+        for query in start_alert_streams(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "cp")):
+            query.awaitTermination()
+    rules = [*WINDOW_RULES, "new_ip_withdrawal"]
+    want = alerts.union_alerts(spark, sf0001).filter(F.col("rule").isin(*rules)).collect()
+    assert sorted(read_alerts(spark, str(tmp_path / "out")).collect()) == sorted(want)
+
+
+def test_streamed_withdrawals_up_to_an_hour_after_a_new_ip(spark, tmp_path):
+    from tidewatch.streaming.alerts import start_new_ip_alerts
+
+    noon = dt.datetime(2026, 2, 3, 12)
+    login = lambda i, hours, ip: {"event_id": i, "event_time": noon + dt.timedelta(hours=hours), "user_id": 7, "ip": ip, "user_agent": ""}
+    move = lambda i, seconds: {"event_id": i, "event_time": noon + dt.timedelta(seconds=seconds), "user_id": 7, "kind": "withdrawal", "asset": "X",
+                               "amount": 5000.0 + i, "origin": "backend", "address": None}
+    landing, times = tmp_path / "landing", {"event_time": pa.timestamp("us", tz="UTC")}
+    landing.mkdir()
+    # Made-up rows: the withdrawals at 59:59 and 60:00 after the login from the second IP land before the logins.
+    for name, rows in (("transfers-0", [move(1, 3599), move(2, 3600)]), ("logins-0", [login(1, -5, "10.0.0.1")]), ("logins-1", [login(2, 0, "10.0.0.2")]), ("transfers-1", [move(3, -1)])):
+        table = pa.Table.from_pylist(rows)
+        pq.write_table(table.set_column(1, pa.field("event_time", times["event_time"]), table["event_time"].cast(times["event_time"])), str(landing / f"{name}.parquet"))
+        if name != "transfers-0":
+            start_new_ip_alerts(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+    assert [(r.entity_id, r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("7", 5001.0)]
 
 
 def test_streaming_first_seen_ips_equal_batch(spark, sf001, tmp_path):
-    import random
-
     from tidewatch.plans.accounts import first_seen
     from tidewatch.streaming.logins import first_seen_stream
     from tidewatch.streaming.views import landed_stream

@@ -1,92 +1,39 @@
-"""Order books rebuilt continuously with keyed state per symbol.
+"""Order books rebuilt continuously, in whatever order updates arrive.
 
-Updates are buffered in state until the event-time watermark passes them, then
-applied in (event_time, seq) order to the symbol's full-depth book, which is
-kept in state across micro-batches and restarts (the checkpoint stores it).
-Each applied update emits the top levels of the book after it, so a stream
-whose arrival order is shuffled within the watermark delay ends with the same
-rows as the batch rebuild.  An event-time timeout flushes a symbol's buffer
-once the watermark passes its oldest pending update.
+A book depends on nothing before its last snapshot, so an update changes the books from the snapshot before it to the
+next one after it.  These are rebuilt by the same replay as in the batch job.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from tidewatch.plans.books import rebuild
+from tidewatch.sources.books import UPDATE_TYPES
+from tidewatch.streaming.results import keep_results, read_results
 
-from tidewatch.plans.books import BOOK_OUT
 
-STATE = "book string, pending string"
-_OUT_COLUMNS = ["symbol", "seq", "event_time", "bids", "asks"]
+def touched_updates(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per symbol of ``new``, the updates in ``seen`` from the last snapshot before its first update to the first one after its last."""
+    at = F.struct("event_time", "seq")
+    touched = new.groupBy("symbol").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    snapshots = seen.where("update_type = 'snapshot'").select("symbol", at.alias("at")).join(touched, "symbol")
+    spans = touched.join(snapshots.groupBy("symbol").agg(
+        F.max(F.when(F.col("at") <= F.col("first"), F.col("at"))).alias("start"), F.min(F.when(F.col("at") > F.col("last"), F.col("at"))).alias("stop")), "symbol", "left")
+    inside = (F.col("start").isNull() | (at >= F.col("start"))) & (F.col("stop").isNull() | (at < F.col("stop")))
+    return seen.join(spans.select("symbol", "start", "stop"), "symbol").where(inside).select(*seen.columns)
 
 
-def _apply(book: dict, update: dict, depth: int):
-    bids, asks = book.setdefault("b", {}), book.setdefault("a", {})
-    if update["t"] == "snapshot":
-        bids.clear()
-        asks.clear()
-    for side, levels in ((bids, update["bids"]), (asks, update["asks"])):
-        for price, qty in levels:
-            key = repr(float(price))
-            if qty > 0:
-                side[key] = qty
-            else:
-                side.pop(key, None)
-    top_b = sorted(((float(p), q) for p, q in bids.items()), reverse=True)[:depth]
-    top_a = sorted((float(p), q) for p, q in asks.items())[:depth]
-    return [{"price": p, "qty": q} for p, q in top_b], [{"price": p, "qty": q} for p, q in top_a]
+def rebuild_stream(updates: DataFrame, path: str, checkpoint: str, depth: int = 10, every: str | None = None) -> StreamingQuery:
+    """Keep the books after each update of the stream ``updates`` under ``path``."""
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.select("symbol", "seq", "event_time", "update_type", "bids", "asks").where(F.col("update_type").isin(*UPDATE_TYPES))
 
+    return keep_results(updates, prepare, lambda new, seen: rebuild(touched_updates(new, seen), depth), path, checkpoint, every)
 
-def _levels(levels) -> list:
-    return [] if levels is None else [(float(l["price"]), float(l["qty"])) for l in levels if l["price"] is not None and l["qty"] is not None]
 
-
-def book_state_fn(depth: int = 10):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        if state.exists:
-            book_json, pending_json = state.get
-            book, pending = json.loads(book_json), json.loads(pending_json)
-        else:
-            book, pending = {}, []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for row in pdf.itertuples(index=False):
-                    if row.update_type in ("snapshot", "delta"):
-                        pending.append({
-                            "ts": int(pd.Timestamp(row.event_time).value // 1000), "seq": int(row.seq), "t": row.update_type,
-                            "bids": _levels(row.bids), "asks": _levels(row.asks),
-                        })
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda u: (u["ts"], u["seq"]))
-        ready = [u for u in pending if u["ts"] < watermark_us]
-        pending = [u for u in pending if u["ts"] >= watermark_us]
-        out = {c: [] for c in _OUT_COLUMNS}
-        for u in ready:
-            b, a = _apply(book, u, depth)
-            out["symbol"].append(symbol)
-            out["seq"].append(u["seq"])
-            out["event_time"].append(pd.Timestamp(u["ts"] * 1000, tz="UTC"))
-            out["bids"].append(b)
-            out["asks"].append(a)
-        state.update((json.dumps(book), json.dumps(pending)))
-        if pending:
-            state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if out["seq"]:
-            yield pd.DataFrame(out)
-
-    return fn
-
-
-def rebuild_stream(updates: DataFrame, watermark: str = "1 minute", depth: int = 10) -> DataFrame:
-    """Streaming book rebuild: ``updates`` is a stream of book messages."""
-    return (
-        updates.select("symbol", "seq", "event_time", "update_type", "bids", "asks")
-        .withWatermark("event_time", watermark)
-        .groupBy("symbol")
-        .applyInPandasWithState(book_state_fn(depth), BOOK_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+def rebuilt_books(spark: SparkSession, path: str) -> DataFrame:
+    """The book after each update so far."""
+    return read_results(spark, path, ["seq"]).select("symbol", "seq", "event_time", "bids", "asks")
