@@ -52,6 +52,6 @@ def test_retention_prunes_expired_partitions(spark, sf0001):
     sinks.write_table(read_table(spark, sf0001, "trades"), CONTRACTS["trades"], src, "errorifexists")
     cutoff = F.lit("2026-03-15 00:00:00").cast("timestamp") - F.expr("INTERVAL 30 days")
     stored = spark.read.parquet(src)
-    start = F.to_timestamp(F.col("month").cast("string"), "yyyyMM")
+    start = F.to_timestamp(F.col("part_month").cast("string"), "yyyyMM")
     plan = _plan(stored.filter(start + F.expr("INTERVAL 1 MONTH") > cutoff))
     assert re.search(r"PartitionFilters: \[[^\n]*month#", plan)

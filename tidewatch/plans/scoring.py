@@ -12,7 +12,7 @@ offline, and only computed for the top posts of each token and minute.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,13 @@ from tidewatch.sources.social import BUZZ_LABELS
 # Score bands of the label vocabulary: NEG below -0.15, POS above 0.15, NEU in between.
 NEUTRAL_BAND = 0.15
 LABELS = ("NEG", "NEU", "POS")
-# Vocabulary of the scorer: words in at least MIN_DOCS posts, at most VOCABULARY of the most frequent.
-# A small exact vocabulary lets the regression use the one-pass normal-equation solver.
-MIN_DOCS = 3
-VOCABULARY = 1024
+# Words are counted in so many hash buckets, so each word of a post has a weight, and the one-pass normal-equation solver can be used.
+WORD_BUCKETS = 1024
+# Common words of market talk in English, Spanish and Vietnamese; their counts let a scorer learn from few posts.
+GOOD_WORDS = """moon bullish bull gain gains profit win winning strong growth rally breakout green up great good love legit solid buy safe
+    subida ganancia ganancias fuerte alcista bueno excelente confianza tăng lãi mạnh tốt tuyệt""".split()
+BAD_WORDS = """scam rug dump hack hacked crash bearish bear loss losses weak fud red down bad hate fraud sell late delay fear
+    caída estafa pérdida débil bajista malo fraude miedo giảm lỗ yếu xấu lừa sập""".split()
 EMBED_DIM = 64
 # Words are runs of letters and digits; cashtags, hashtags and handles keep their sign.
 WORD_SPLIT = r"[^\p{L}\p{N}$#@_]+"
@@ -38,27 +41,26 @@ def _tokenizer() -> RegexTokenizer:
     return RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_SPLIT, toLowercase=True)
 
 
-def vocabulary(posts: DataFrame, min_docs: int = MIN_DOCS, size: int = VOCABULARY) -> list[str]:
-    """Words in at least ``min_docs`` posts, the ``size`` most frequent, ties by word: the same
-    list on every run.  Counted with a distributed aggregate; only the list (at most ``size``
-    words) reaches the driver."""
-    words = _tokenizer().transform(_with_text(posts)).select(F.explode(F.array_distinct("_words")).alias("w"))
-    top = words.groupBy("w").count().filter(F.col("count") >= min_docs).orderBy(F.col("count").desc(), F.col("w")).limit(size)
-    return [r.w for r in top.collect()]
-
-
 def _with_text(posts: DataFrame) -> DataFrame:
     return posts.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
 
 
-def train_scorer(labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
+def _stages() -> list:
+    """Posts with ``_text`` to ``features``: words by hash bucket, and good and bad words."""
+    count = lambda words: f"double(size(filter(_words, w -> array_contains(array({', '.join(map(repr, words))}), w))))"
+    return [
+        _tokenizer(), HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_BUCKETS),
+        SQLTransformer(statement=f"SELECT *, {count(GOOD_WORDS)} AS _good, {count(BAD_WORDS)} AS _bad FROM __THIS__"),
+        VectorAssembler(inputCols=["_hashed", "_good", "_bad"], outputCol="features"),
+    ]
+
+
+def train_scorer(labelled: DataFrame, reg: float = 0.1) -> PipelineModel:
     """Fit the scorer on posts with a NEG, NEU or POS label and a score."""
-    train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABELS) & F.col("sentiment_score").isNotNull())).withColumn(
-        "label", F.col("sentiment_score").cast("double")
-    )
-    vocab = CountVectorizerModel.from_vocabulary(vocabulary(train), inputCol="_words", outputCol="features")
+    train = _with_text(labelled.filter(F.col("sentiment_label").isin(*LABELS) & F.col("sentiment_score").isNotNull())).select(
+        "_text", F.col("sentiment_score").cast("double").alias("label"))
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[_tokenizer(), vocab, lr]).fit(train)
+    return Pipeline(stages=[*_stages(), lr]).fit(train)
 
 
 def label_for(score) -> F.Column:

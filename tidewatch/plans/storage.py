@@ -66,7 +66,8 @@ def compact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = scratch_path(spark, "trades-landed")
     trades = read_table(spark, data_dir, "trades")
     n_small = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 8)
-    trades.withColumn("month", sinks.partition_value(contract)).repartition(n_small).write.partitionBy("month").parquet(landed)
+    month = sinks.PARTITION_COLUMN[contract.grain]
+    trades.withColumn(month, sinks.partition_value(contract)).repartition(n_small).write.partitionBy(month).parquet(landed)
     return sinks.compact_table(spark, landed, scratch_path(spark, "trades-compact"), contract).select(*trades.columns)
 
 
