@@ -22,7 +22,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 def _letters(text: str) -> bytes:
     """The lower-cased words of the text: case, digits and punctuation say little about its language."""
-    return " ".join(_WORDS.findall(text.lower())).encode()
+    words = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in _WORDS.findall(text.lower()))
+    return " ".join(filter(None, words)).encode()
 
 
 def learn_dictionaries(labelled: DataFrame, texts: int = 256, size: int = 1 << 16, sets: int = 4) -> dict[str, list[bytes]]:

@@ -31,11 +31,11 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     Slots come from counts per (shard, slice of rows), so no shard passes through one task.
     """
     def place(n: int):
-        return F.pandas_udf(lambda ids: pd.Series(jump_shards(ids.fillna(0).to_numpy(np.int64), n), dtype="int32"), "int")
+        return F.pandas_udf(lambda ids: pd.Series(jump_shards(ids.to_numpy(np.int64), n), dtype="int32"), "int")(F.coalesce("doc_id", F.lit(0)))
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    rows = rows.withColumn("shard", place(shards)("doc_id")).withColumn("grown_shard", place(shards + 1)("doc_id"))
+    rows = rows.withColumn("shard", place(shards)).withColumn("grown_shard", place(shards + 1))
     rows = stored(rows.withColumn("order", F.monotonically_increasing_id()), "sharded").withColumn("slice", F.expr("order div 4096"))
     counts = rows.groupBy("shard", "slice").agg(F.count("*").alias("n"))
     # Offsets of slices in two steps: within spans of slices, then over the few spans.

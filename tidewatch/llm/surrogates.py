@@ -7,6 +7,7 @@ again.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -17,12 +18,12 @@ from tidewatch.llm.stored import stored
 
 #: What counts as an entity, by kind; names are recognised by, and include, the title before them.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.(?=\p{L}{2}|[\p{L}\p{N}-]++\.))++\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\d+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?i:password|passwd|secret|token|api_key) ?[=:] ?\"?[A-Za-z0-9_+/.-]{8,}",
+    "secret": r"(?i:password|passwd|secret|token|api_key) ?[=:] ?\"?(?=[_+/.-]*+[A-Za-z0-9])[A-Za-z0-9_+/.-]{8,}",
     "man": r"(?<!\p{L})(?:Mr|Dr|Herr|Monsieur|M(?=\.)|Señor|Sr|Господин)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
     "woman": r"(?<!\p{L})(?:Mrs|Ms|Frau|Madame|Mme|Señora|Sra|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
@@ -34,7 +35,11 @@ SECRET_SIGNS = ["password", "passwd", "secret", "token", "api_key"]
 
 
 def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
-    """A value of the entity's kind and format from a hash of key, attempt and entity."""
+    """A value of the entity's kind and format from a hash of key, attempt and entity.
+
+    Later attempts give longer values, so there are always more of them than entities.
+    """
+    longer = attempt // 3
     seed = F.concat(F.lit(f"{secret_key}/{attempt}/"), entity)
     code = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("/")), 256))
 
@@ -50,7 +55,7 @@ def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
                 .when(c.rlike("[A-Z]"), of("ABCDEFGHIJKLMNOPQRSTUVWXYZ", at)).when(c.rlike(r"\p{Ll}"), of("éèüöñ", at)).otherwise(c))
 
     def syllables(first: int, ending: str, cyrillic: Column) -> Column:
-        latin = F.concat(*(of(a, F.lit(first + k * 4)) for k, a in enumerate(("BDFGKLMNPRSTV", "aeiou", "bdfgklmnprstv", "aeiou", "dklmnrst"))), F.lit(ending))
+        latin = F.concat(*(of(a, F.lit(first + k * 4)) for k, a in enumerate(("BDFGKLMNPRSTV", "aeiou", "bdfgklmnprstv", "aeiou", "dklmnrst", *("aeiou", "dklmnrst") * longer))), F.lit(ending))
         return F.when(cyrillic, F.translate(latin, "BDFGKLMNPRSTVaeioubdfgklmnprstv", "БДФГКЛМНПРСТВаеиоубдфгклмнпрств")).otherwise(latin)
 
     def person(ending: str) -> Column:
@@ -62,12 +67,13 @@ def _drawn(entity: Column, secret_key: str, attempt: int) -> Column:
         return entity.rlike(f"^(?:{KINDS[name]})$")
 
     def formatted(text: Column) -> Column:
-        return F.array_join(F.transform(F.split(text, ""), character), "")
+        more = F.substring(F.translate(code, "abcdef", "012345"), 100, longer)
+        return F.concat(F.array_join(F.transform(F.split(text, ""), character), ""), more)
 
     secret_name = r"^[A-Za-z_]+ ?[=:] ?\"?"
     email = F.concat(formatted(F.substring_index(entity, "@", 1)), F.lit("@mail"), number(97, 1000).cast("string"), F.lit(".example."), F.substring_index(entity, ".", -1))
     return (F.when(kind("email"), email)
-            .when(kind("ip"), F.concat_ws(".", F.lit("10"), *(number(k, 256).cast("string") for k in (1, 5, 9))))
+            .when(kind("ip"), F.concat_ws(".", F.lit(str(240 + longer % 16 if longer else 10)), *(number(k, 256).cast("string") for k in (1, 5, 9))))
             .when(kind("key"), F.concat(F.lit("AKIA"), formatted(F.substring(entity, 5, 16))))
             .when(kind("secret"), F.concat(F.regexp_extract(entity, secret_name, 0), formatted(F.regexp_replace(entity, secret_name, ""))))
             .when(kind("man"), person("o")).when(kind("woman"), person("a")).otherwise(formatted(entity)))
@@ -108,6 +114,11 @@ def replace_entities(docs: DataFrame, secret_key: str) -> DataFrame:
     return docs.where(~has).unionByName(changed.select(*(F.col("new").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)))
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, secret_key: str = "tidewatch") -> DataFrame:
-    """All documents with surrogates for personal data and secrets; a deployment passes its own ``secret_key``."""
-    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), secret_key)
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.tidewatch.surrogateKey``; without one, a new key that nobody can guess or use again."""
+    return spark.conf.get("spark.tidewatch.surrogateKey", None) or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets."""
+    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), surrogate_key(spark))
