@@ -15,7 +15,7 @@ from tidewatch.llm.language import identify_languages, learn_dictionaries
 from tidewatch.llm.near_duplicates import near_duplicate_classes
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.stored import stored
-from tidewatch.llm.surrogates import replace_entities
+from tidewatch.llm.surrogates import replace_entities, surrogate_key
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets, and bring ``n_chars`` up to date."""
-    return replace_entities(docs, "tidewatch").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replace_entities(docs, surrogate_key(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
