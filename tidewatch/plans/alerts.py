@@ -42,11 +42,12 @@ def merge_alerts(*findings: DataFrame) -> DataFrame:
 def rule_findings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Findings of every alert rule, in the alert layout.
 
-    The order profile feeds two rules; it is built once so the plan can reuse
-    its shuffle.
+    Orders feed four rules and their daily profile three, so both are stored once, with the columns that rules read.
     """
-    orders = risk.order_events(spark, data_dir)
-    profile = risk.risk_profile(orders)
+    checkpoint_root(spark)
+    orders = risk.order_events(spark, data_dir).select(
+        "topic", "userId", "timestamp", "symbol", "enginePrice", "engineAmount", "fee", "marginAmount", "leverage").checkpoint()
+    profile = risk.risk_profile(orders).checkpoint()
     trades, user_orders = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "user_orders")
     per_trade = market.self_trading(trades, user_orders).groupBy("trade_id", "user_id").agg(
         F.min("event_time").alias("event_time"), F.max("quantity").alias("quantity")
@@ -123,33 +124,15 @@ def suppress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(union_alerts(spark, data_dir).checkpoint())
 
 
-def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account data per user derived from logins, transfers and orders (one row per user)."""
-    logins = accounts.clean_logins(read_table(spark, data_dir, "logins"))
-    transfers = accounts.m.ingest_transfers(read_table(spark, data_dir, "transfers"))
-    orders = risk.order_events(spark, data_dir)
-    l = logins.groupBy("user_id").agg(
-        F.min("event_time").alias("first_login"), F.max("event_time").alias("last_login"), F.count_distinct("ip").alias("known_ips")
-    )
-    t = transfers.groupBy("user_id").agg(
-        F.sum(F.when(F.col("kind") == "deposit", F.col("amount")).otherwise(0.0)).alias("deposited"),
-        F.sum(F.when(F.col("kind") == "withdrawal", F.col("amount")).otherwise(0.0)).alias("withdrawn"),
-    )
-    o = orders.groupBy(F.col("userId").alias("user_id")).agg(F.count("*").alias("order_events"), F.max("leverage").alias("max_leverage"))
-    return l.join(t, "user_id", "full").join(o, "user_id", "full").withColumn(
-        "segment", F.when(F.col("order_events") >= 1000, F.lit("market_maker")).when(F.col("order_events") >= 50, F.lit("active")).otherwise(F.lit("retail"))
-    )
-
-
-def enrich(alerts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Alerts with account data of their user; alerts of unknown users are kept with NULLs."""
-    users = profiles.withColumn("entity_id", F.col("user_id").cast("string")).drop("user_id").withColumn("entity_type", F.lit("user"))
-    return alerts.join(users, ["entity_type", "entity_id"], "left")
+def enrich(alerts: DataFrame, accounts_df: DataFrame) -> DataFrame:
+    """Alerts with name, segment and balance of their user's account; alerts of users without one, and of others, keep NULLs."""
+    users = accounts_df.select(F.lit("user").alias("entity_type"), F.col("user_id").cast("string").alias("entity_id"), "name", "segment", "balance")
+    return alerts.join(users, ["entity_type", "entity_id"], "left").select(*alerts.columns, "name", "segment", "balance")
 
 
 def enrich_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts with the account data of their user."""
-    return enrich(union_alerts(spark, data_dir), account_profiles(spark, data_dir))
+    return enrich(union_alerts(spark, data_dir), read_table(spark, data_dir, "user_accounts"))
 
 
 # Destinations per alert rule; "*" applies to every rule.

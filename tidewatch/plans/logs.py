@@ -145,23 +145,18 @@ def distinct_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "otel_spans").dropDuplicates(["TraceId", "SpanId"])
 
 
-def logs_with_spans(logs_df: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each log row with the context of its span (same trace and span id); empty ids never match.
+def _trace_key(known: Column, spread: str) -> Column:
+    """The trace id to join on.  Rows without ids get keys that match nothing, each its own, so they do not all meet in one task."""
+    return F.when(known, F.col("TraceId")).otherwise(F.concat(F.lit("none-"), F.col(spread).cast("string")))
+
 
-    Logs without ids skip the join (they would all hash to one reducer) and
-    are added back with empty span fields.
-    """
+def logs_with_spans(logs_df: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each log row with the context of its span (same trace and span id); empty ids never match."""
     ctx = spans.filter((F.col("TraceId") != "") & (F.col("SpanId") != "")).select(
-        "TraceId", "SpanId", "SpanName", "Duration", "StatusCode", F.col("ServiceName").alias("span_service")
-    )
-    rows = logs_df.select("time_unix_nano", "TraceId", "SpanId", "Body")
+        F.col("TraceId").alias("_trace"), F.col("SpanId").alias("_span"), "SpanName", "Duration", "StatusCode", F.col("ServiceName").alias("span_service"))
     has_ids = F.coalesce((F.col("TraceId") != "") & (F.col("SpanId") != ""), F.lit(False))
-    matched = rows.filter(has_ids).join(ctx, ["TraceId", "SpanId"], "left")
-    unmatched = rows.filter(~has_ids).select(
-        "*", *[F.lit(None).cast(t).alias(c) for c, t in (("SpanName", "string"), ("Duration", "bigint"), ("StatusCode", "string"), ("span_service", "string"))]
-    )
-    cols = ["time_unix_nano", "TraceId", "SpanId", "Body", "SpanName", "Duration", "StatusCode", "span_service"]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    rows = logs_df.select("time_unix_nano", "TraceId", "SpanId", "Body", _trace_key(has_ids, "time_unix_nano").alias("_key"))
+    return rows.join(ctx, (F.col("_key") == F.col("_trace")) & (F.col("SpanId") == F.col("_span")), "left").drop("_key", "_trace", "_span")
 
 
 def correlate_logs_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +166,9 @@ def correlate_logs_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spans_with_replay(spans: DataFrame, replay: DataFrame) -> DataFrame:
     """Every span row flagged by whether its trace also has a session-replay record."""
-    traces = replay.filter(F.col("TraceId").isNotNull() & (F.col("TraceId") != "")).select("TraceId").distinct()
-    return spans.join(traces.withColumn("matched", F.lit(True)), "TraceId", "left").select(
+    traces = replay.filter(F.col("TraceId") != "").select(F.col("TraceId").alias("_key")).distinct()
+    keyed = spans.withColumn("_key", _trace_key(F.coalesce(F.col("TraceId") != "", F.lit(False)), "time_unix_nano"))
+    return keyed.join(traces.withColumn("matched", F.lit(True)), "_key", "left").select(
         "TraceId", "SpanId", "ServiceName", "SpanName", F.coalesce(F.col("matched"), F.lit(False)).alias("matched")
     )
 

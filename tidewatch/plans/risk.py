@@ -246,21 +246,17 @@ def features_as_of(spine: DataFrame, profile: DataFrame) -> DataFrame:
     over its days.
     """
     points = spine.select("user_id", F.to_date("event_time").alias("spine_day")).distinct()
+    features = ["feature_day", "cancel_ratio", "notional", "max_leverage"]
     avail = profile.select(
-        F.col("userId").alias("user_id"), F.col("day").alias("feature_day"),
+        F.col("userId").alias("user_id"), F.col("day").alias("feature_day"), *features[1:],
         F.date_add(F.col("day"), 1).cast("timestamp").alias("available_at"),
     )
     matched = asof_join(
         points.withColumn("_at", F.col("spine_day").cast("timestamp") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")),
-        avail, ["user_id"], "_at", "available_at", ["feature_day"],
+        avail, ["user_id"], "_at", "available_at", features,
     ).drop("_at")
-    feats = profile.select(F.col("userId").alias("user_id"), F.col("day").alias("feature_day"), "cancel_ratio", "notional", "max_leverage")
-    return (
-        spine.withColumn("spine_day", F.to_date("event_time"))
-        .join(matched, ["user_id", "spine_day"], "left")
-        .join(feats, ["user_id", "feature_day"], "left")
-        .select("event_id", "user_id", "event_time", "amount", "feature_day", "cancel_ratio", "notional", "max_leverage")
-    )
+    return spine.withColumn("spine_day", F.to_date("event_time")).join(matched, ["user_id", "spine_day"], "left").select(
+        "event_id", "user_id", "event_time", "amount", *features)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

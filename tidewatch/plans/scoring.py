@@ -1,6 +1,6 @@
 """Sentiment scoring and post embeddings with Spark ML.
 
-The scorer is a linear regression from hashed word counts to the sentiment
+The scorer is a linear regression from counts of words to the sentiment
 score, trained on posts that already carry a score and label; a post's label
 follows from its predicted score with the bands of the label vocabulary.
 Training and scoring are distributed Spark ML stages (tokenize, hash, fit,
@@ -11,6 +11,8 @@ offline, and only computed for the top posts of each token and minute.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,9 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import word_count
-from tidewatch.plans.social import NO_TOKEN, distinct_posts, top_posts
+from tidewatch.functions.text import redact, word_count
+from tidewatch.plans.social import distinct_posts, top_posts
+from tidewatch.session import scratch_path
+from tidewatch.sources import sinks
 from tidewatch.sources.social import BUZZ_LABELS
+from tidewatch.sources.tables import CONTRACTS
 
 # Score bands of the label vocabulary: NEG below -0.15, POS above 0.15, NEU in between.
 NEUTRAL_BAND = 0.15
@@ -108,43 +113,44 @@ def vector_id(post_id: str = "post_id") -> F.Column:
     return F.concat(F.lit("v-"), F.substring(F.sha2(F.col(post_id), 256), 1, 24))
 
 
-def embedded_top_posts(posts: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
-    """(posts with ``vec_id``, side table of vectors) for the top ``k`` posts per token and minute."""
-    top = top_posts(posts, k).select("post_id")
-    chosen = posts.join(top, "post_id", "left_semi")
-    vectors = embed(chosen).select(vector_id().alias("vec_id"), "post_id", "embedding")
-    tagged = posts.join(vectors.select("post_id", "vec_id"), "post_id", "left")
-    return tagged, vectors
+def store_vectors(posts: DataFrame, path: str, k: int = 5) -> DataFrame:
+    """Append the vectors of the top ``k`` posts per token and minute to the side table at ``path``; returns ``post_id, vec_id, embedding``."""
+    chosen = posts.join(top_posts(posts, k).select("post_id"), "post_id", "left_semi")
+    embed(chosen).select("post_id", vector_id().alias("vec_id"), "embedding").write.mode("append").parquet(path)
+    return posts.sparkSession.read.parquet(path)
 
 
 def embed_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with the id of its stored vector; only top posts are embedded (others get NULL)."""
-    tagged, vectors = embedded_top_posts(distinct_posts(spark, data_dir))
-    return tagged.join(vectors.select("vec_id", "embedding"), "vec_id", "left").select(
-        "post_id", "token_symbol", "event_time", "vec_id", "embedding"
-    )
+    posts = distinct_posts(spark, data_dir)
+    return posts.join(store_vectors(posts, scratch_path(spark, "post-vectors")), "post_id", "left").select("post_id", "token_symbol", "event_time", "vec_id", "embedding")
 
 
-def social_buzz_rows(posts: DataFrame, model: PipelineModel, quote: str = "USDT") -> DataFrame:
-    """social_buzz rows: the given score and label when present, else the model's;
-    token count; embedding for top posts, ``[]`` otherwise."""
-    scored = apply_scorer(model, posts)
-    tagged, vectors = embedded_top_posts(posts)
-    emb = tagged.select("post_id", "vec_id").join(vectors.select("vec_id", "embedding"), "vec_id", "left")
-    label_map = F.create_map(*[x for k, v in BUZZ_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    given = F.col("sentiment_label").isin(*BUZZ_LABELS) & F.col("sentiment_score").isNotNull()
-    return scored.join(emb, "post_id", "left").select(
-        "event_time",
-        F.concat(F.col("token_symbol"), F.lit(quote)).alias("symbol"),
-        "source",
-        "language",
-        "text",
-        F.when(given, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sentiment_score").cast("double"))))
-        .otherwise(F.col("score")).cast("float").alias("sentiment_score"),
-        F.element_at(label_map, F.when(given, F.col("sentiment_label")).otherwise(F.col("label"))).alias("sentiment_label"),
-        F.col("tokens").alias("tokens_count"),
-        F.coalesce(F.col("embedding"), F.array().cast("array<float>")).alias("embedding"),
-        F.to_json(F.struct("post_id", "vec_id")).alias("metadata"),
-    )
+ENRICHED = replace(CONTRACTS["social_buzz"], name="enriched_social_posts")
+
+
+def enriched_posts(posts: DataFrame, vectors: DataFrame, model: PipelineModel) -> DataFrame:
+    """Posts with clean text, a score and label (their own if valid, else the model's), the number of words and the vector of top posts."""
+    labels = F.create_map(*[F.lit(x) for pair in BUZZ_LABELS.items() for x in pair])
+    own = F.coalesce(F.col("sentiment_label").isin(*BUZZ_LABELS) & (F.abs("sentiment_score") <= 1), F.lit(False))
+    clean = redact(F.coalesce("text", F.lit("")))[0]
+    scored = apply_scorer(model, posts).join(vectors.select("post_id", "embedding"), "post_id", "left")
+    return scored.select(
+        "post_id", "event_time", F.when(F.col("token_symbol") == "null", "").otherwise(F.coalesce("token_symbol", F.lit(""))).alias("symbol"), "source", "language",
+        clean.alias("text"), F.when(own, F.col("sentiment_score")).otherwise(F.col("score")).cast("float").alias("sentiment_score"),
+        labels[F.when(own, F.col("sentiment_label")).otherwise(F.col("label"))].alias("sentiment_label"), word_count(clean).alias("tokens_count"),
+        F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"))
+
+
+def run_social_pipeline(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Clean, score and embed all posts, append those that the table under ``path`` lacks and publish them as keyed messages."""
+    posts = distinct_posts(spark, data_dir)
+    model = train_scorer(posts.filter(~is_holdout("post_id")))
+    rows = enriched_posts(posts, store_vectors(posts, scratch_path(spark, "post-vectors")), model)
+    sinks.append_missing(spark, f"{path}/posts", rows, ["post_id"], ENRICHED, deliver=lambda new: sinks.publish_topic(new, "post_id", path=f"{path}/topic"))
+    return sinks.read_stored(spark, f"{path}/posts", ENRICHED)
 
 
+def enrich_social_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole social pipeline over all landed posts."""
+    return run_social_pipeline(spark, data_dir, scratch_path(spark, "social"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +89,34 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a user did on a day with an alert, in order of time."""
     return case_files(alerts.union_alerts(spark, data_dir), user_events(spark, data_dir))
+
+
+#: Features of the risk model; counts and sums enter by their logarithm.
+MODEL_FEATURES = ("order_events", "notional", "fills", "logins", "ips", "new_ips", "deposited", "withdrawn", "actions", "page_errors", "max_leverage", "cancel_ratio")
+
+
+def with_outcome(features: DataFrame, found: DataFrame, within_days: int = 7) -> DataFrame:
+    """``features`` with ``risky``: whether the user has an alert in the ``within_days`` days from ``available_at`` on.
+
+    The last days, whose outcome the alerts cannot show yet, get a null.
+    """
+    days = found.where("entity_type = 'user'").select(F.col("entity_id").try_cast("long").alias("user_id"), F.to_date("window_start").alias("alert_day"))
+    before = days.distinct().withColumn("day", F.explode(F.sequence(F.date_sub("alert_day", within_days), F.date_sub("alert_day", 1)))).select("user_id", "day").distinct()
+    last = features.agg(F.date_sub(F.max("day"), within_days)).first()[0]
+    known = F.when(F.col("day") <= F.lit(last), F.coalesce("risky", F.lit(0.0)))
+    return features.join(before.withColumn("risky", F.lit(1.0)), ["user_id", "day"], "left").withColumn("risky", known)
+
+
+def scored_user_days(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``risk``, the chance of an alert by a logistic regression, and ``held_out``, a fifth of the users that it did not learn from."""
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    named = [F.log1p(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"_{c}") for c in MODEL_FEATURES]
+    table = VectorAssembler(inputCols=[f"_{c}" for c in MODEL_FEATURES], outputCol="_features").transform(rows.select("*", held_out.alias("held_out"), *named))
+    learned = table.where("risky IS NOT NULL AND NOT held_out")
+    model = LogisticRegression(featuresCol="_features", labelCol="risky", regParam=0.01, probabilityCol="_chance").fit(learned)
+    return model.transform(table).withColumn("risk", F.element_at(vector_to_array("_chance"), -1)).select("user_id", "day", "risky", "risk", "held_out")
+
+
+def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user-day with the chance of an alert within a week, learned from the feature store and the alerts that followed."""
+    return scored_user_days(with_outcome(build_feature_store(spark, data_dir), alerts.union_alerts(spark, data_dir)).checkpoint())
