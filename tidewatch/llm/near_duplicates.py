@@ -93,23 +93,82 @@ def _numbered(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
                 [part.column("doc_id"), pa.array([x.tobytes() for x in np.split(value, ends[:-1])], pa.binary())], names=["doc_id", "members"])
 
 
+def _candidates(table: pa.Table, blocks: int, threshold: float, most_apart: float) -> pa.Table:
+    """For each document that is not of its band's main class: the members of each other class that may be near, by blocks to compare.
+
+    ``table`` has whole groups of one part of such documents (``asks``) and one part of all members of a band.
+    """
+    table = table.sort_by([("band", "ascending"), ("part", "ascending"), ("other", "ascending")])
+    doc, size, component, main, asks = (table.column(c).to_numpy() for c in ("doc_id", "size", "component", "main", "asks"))
+    sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(doc), -1).view(np.uint64)
+    group = np.stack([table.column(c).to_numpy() for c in ("band", "part", "other")])
+    ends = np.append(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1, len(doc))
+    found: list[tuple[np.ndarray, ...]] = []
+    for start, end in zip(np.append(0, ends), ends):
+        asking, there = start + np.flatnonzero(asks[start:end]), start + np.flatnonzero(~asks[start:end])
+        for few in np.array_split(asking, len(asking) * len(there) // (1 << 20) + 1):
+            apart = sum(np.bitwise_count(sketch[few, None, i] ^ sketch[None, there, i]).astype(np.int32) for i in range(sketch.shape[1]))
+            small, large = np.minimum(size[few, None], size[there]), np.maximum(size[few, None], size[there])
+            near = (apart <= most_apart) & (small >= large * threshold - 1e-9) & (component[few, None] != component[there])
+            near &= (component[there] == main[there]) | (doc[there] < doc[few, None])  # pairs outside the main class count once
+            i, j = np.nonzero(near)
+            found.append((doc[few[i]], doc[there[j]], component[there[j]]))
+    a, b, of = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(3))
+    return _grouped(a, b, of, blocks)
+
+
+def _grouped(a: np.ndarray, b: np.ndarray, of: np.ndarray, blocks: int) -> pa.Table:
+    """Pairs as one row for each ``a``, class ``of`` the others, and block; ``b`` lists the others."""
+    i, j = (mix(x.view(np.uint64)) % np.uint64(blocks) for x in (a, b))
+    order = np.lexsort((b, of, a, j, i))
+    a, b, of, i, j = (x[order] for x in (a, b, of, i, j))
+    new = np.append(True, (a[1:] != a[:-1]) | (of[1:] != of[:-1]) | (j[1:] != j[:-1]))[: len(a)]
+    at = np.flatnonzero(new)
+    return pa.table({"i": i[at].astype(np.int64), "j": j[at].astype(np.int64), "a": a[at], "of": of[at],
+                     "b": pa.ListArray.from_arrays(pa.array(np.append(at, len(a)).astype(np.int32)), pa.array(b))})
+
+
+def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents whose sets each block needs."""
+    for batch in batches:
+        i, j, a = (batch.column(c).to_numpy() for c in "ija")
+        lengths = np.diff(batch.column("b").offsets.to_numpy())
+        rows = np.concatenate([np.stack([i, j, a]), np.stack([np.repeat(i, lengths), np.repeat(j, lengths), batch.column("b").flatten().to_numpy()])], axis=1)
+        rows = np.unique(rows, axis=1) if rows.size else rows
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["i", "j", "doc_id"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """The near pairs.  Rows come block by block: first the sets that the block needs (``b`` is null), then its pairs."""
-    block, sets = None, {}
+    """A link from each ``a`` to one near member of a class, if there is any.  Rows come block by block: first the sets that
+    the block needs (``b`` is null), then its pairs."""
+    block, sets, last, tried, linked = None, {}, None, set(), False
     for batch in batches:
         near = []
-        for at, (i, j, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j", "a", "b")))):
+        for at, (i, j, a, of, others) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j", "a", "of", "b")))):
             if block != (i, j):
                 block, sets = (i, j), {}
-            if b is None:
+            if others is None:
                 sets[a] = np.frombuffer(batch.column("members")[at].as_py(), np.uint32)
                 continue
-            both = np.concatenate((sets[a], sets[b]))
-            both.sort(kind="stable")
-            common = np.count_nonzero(both[1:] == both[:-1])
-            if common and common >= threshold * (len(both) - common) - 1e-9:
-                near.append(at)
-        yield batch.select(["a", "b"]).take(pa.array(near, pa.int64()))
+            if last != (i, j, a, of):
+                last, tried, linked = (i, j, a, of), set(), False
+            for b in others:
+                if linked:
+                    break
+                if b in tried:
+                    continue
+                tried.add(b)
+                both = np.concatenate((sets[a], sets[b]))
+                both.sort(kind="stable")
+                common = np.count_nonzero(both[1:] == both[:-1])
+                if common and common >= threshold * (len(both) - common) - 1e-9:
+                    near.append((a, b))
+                    linked = True
+        a, b = zip(*near) if near else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+_GROUPED = "i long, j long, a long, of long, b array<long>"
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 32, rows: int = 5) -> DataFrame:
@@ -122,8 +181,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
 
     Texts with equal words are folded into one before anything is compared.  In each band, members
     are first compared with the smallest member only, which settles large groups of near copies in
-    about one comparison per member and band.  Then members that are still in different
-    classes are compared with each other, unless two bits of each signature component, kept as a
+    about one comparison per member and band.  Then members outside a band's largest class are compared
+    with members of other classes until one is near, unless two bits of each signature component, kept as a
     sketch, show them to be too different by five standard deviations.  With 32 bands of 5 rows, a
     pair at the threshold escapes with a probability of about 4 in 1,000,000.
     """
@@ -141,37 +200,43 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
     wanted = members.select("doc_id").distinct()
     sets = stored(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda b: _numbered(b, shingle), "doc_id long, members binary"), "candidates")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs are compared in blocks of about 1024 x 1024 documents, so a set travels once per block and not once per pair."""
-        pairs = stored(pairs, "pairs")
-        blocks = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().count() // 1024 + 1
-        pairs = pairs.select(*(F.pmod(F.xxhash64(c), F.lit(blocks)).alias(k) for k, c in (("i", "a"), ("j", "b"))), "a", "b")
-        needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
-        rows = needed.select("i", "j", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "members").unionByName(
-            pairs.withColumn("members", F.lit(None).cast("binary")))
-        rows = rows.repartition("i", "j").sortWithinPartitions("i", "j", F.col("b").asc_nulls_first())
+    blocks = wanted.count() // 1024 + 1
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        """Candidates are compared in blocks of about 1024 x 1024 documents, so a set travels once per block and not once per pair."""
+        candidates = stored(candidates, "pairs")
+        needed = candidates.mapInArrow(_needed, "i long, j long, doc_id long").distinct().join(sets, "doc_id")
+        none = F.lit(None)
+        rows = needed.select("i", "j", F.col("doc_id").alias("a"), none.cast("long").alias("of"), none.cast("array<long>").alias("b"), "members").unionByName(
+            candidates.withColumn("members", none.cast("binary")))
+        rows = rows.repartition("i", "j").sortWithinPartitions("i", "j", F.col("b").isNotNull(), "a", "of")
         return stored(rows.mapInArrow(lambda b: _similar(b, threshold), "a long, b long"), "similar")
 
-    def comparable(x: str, y: str):
-        return F.least(x, y) >= F.greatest(x, y) * threshold - 1e-9
+    def with_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = batch.column("low").to_numpy()
+            yield from _grouped(batch.column("doc_id").to_numpy(), low, low, blocks).to_batches()
 
-    links = verified(members.where((F.col("doc_id") != F.col("low.doc_id")) & comparable("size", "low.size"))
-                     .select(F.col("low.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    comparable = F.least("size", "low.size") >= F.greatest("size", "low.size") * threshold - 1e-9
+    links = verified(members.where((F.col("doc_id") != F.col("low.doc_id")) & comparable).select("doc_id", F.col("low.doc_id").alias("low")).distinct().mapInArrow(with_lowest, _GROUPED))
     classes = connected_components(links)
 
     placed = members.select("doc_id", "size", "band").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     main = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    open_members = stored(placed.join(main.select("band", F.col("main.component").alias("main")), "band").join(sketches, "doc_id"), "open")
-    rest = open_members.where("component != main").select("band", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "size", "component", "sketch")))
+        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("n")).where("classes > 1")
+    part = lambda count: F.pmod(F.xxhash64("doc_id"), count)
+    spread = lambda count, name: F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias(name)
+    parts = F.ceil(F.col("all") / F.lit(4096)).cast("long")
+    open_members = stored(placed.join(main.select("band", F.col("main.component").alias("main"), F.col("n").alias("all")), "band").join(sketches, "doc_id"), "open")
+    columns = ["band", "doc_id", "size", "component", "main", "sketch"]
+    asking = open_members.where("component != main").select(*columns, part(parts).alias("part"), spread(parts, "other"), F.lit(True).alias("asks"))
+    there = open_members.select(*columns, part(parts).alias("other"), spread(parts, "part"), F.lit(False).alias("asks"))
     components = bands * rows
-    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_1")[i])) for i in range(-(-components // 32))), F.lit(0))
     most_apart = components * (1 - threshold) + 5 * math.sqrt(components * (1 - threshold) * (threshold + 0.5))
-    pairs = rest.join(open_members, "band").where(
-        (F.col("component") != F.col("component_1")) & comparable("size", "size_1")
-        & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_1"))) & (apart <= most_apart))
-    more = verified(pairs.select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct())
+    tasks = F.lit(open_members.count() // 16384 + 1)
+    more = verified(asking.unionByName(there).groupBy(F.pmod(F.xxhash64("band", "part", "other"), tasks)).applyInArrow(
+        lambda t: _candidates(t, blocks, threshold, most_apart), _GROUPED))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
