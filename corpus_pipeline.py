@@ -20,7 +20,7 @@ from tidewatch.llm.surrogates import replace_entities, surrogate_key
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` stored as ``doc`` with a number ``row`` of their own, since a ``doc_id`` can be null or shared."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered", "zstd")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
