@@ -67,6 +67,18 @@ def _land(src_file: str, folder: str, table: str, parts: int) -> list[str]:
     return names
 
 
+def test_a_stream_starts_on_an_empty_folder(spark, sf0001, tmp_path):
+    from tidewatch.streaming.views import read_topics
+
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    for expected in (0, read_table(spark, sf0001, "order_messages").where(F.col("topic") == ORDER_TOPICS[1]).count()):
+        stream = read_topics(spark, [ORDER_TOPICS[1]], str(landing), "order_messages")
+        stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(out)).awaitTermination()
+        assert spark.read.schema(stream.schema).parquet(str(out)).count() == expected
+        _land(f"{sf0001}/order_messages.parquet", str(landing), "order_messages", 2)
+
+
 def test_order_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

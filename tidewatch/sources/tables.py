@@ -13,24 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import allow_repeated_keys, use_utc
 
-LANDED_TABLES = (
-    "order_messages",
-    "trades",
-    "user_orders",
-    "book_updates",
-    "ticker_frames",
-    "sentiment_messages",
-    "frontend_batches",
-    "logins",
-    "transfers",
-    "otel_log_docs",
-    "otel_spans",
-    "metric_points",
-    "enriched_posts",
-    "user_accounts",
-    "collector_inputs",
-    "scrape_lines",
-)
+#: Landed tables and their columns, so that a stream can start on a folder where nothing has landed yet.
+LANDED_TABLES = {
+    "order_messages": "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string",
+    "trades": "event_time timestamp, symbol string, trade_id bigint, price double, quantity double, side string, taker boolean, order_id bigint, metadata string",
+    "user_orders": "event_time timestamp, user_id bigint, order_id bigint, symbol string, side string, type string, price double, quantity double, filled_quantity double, status string, metadata string",
+    "book_updates": "event_time timestamp, symbol string, seq bigint, bids array<struct<price:double,qty:double>>, asks array<struct<price:double,qty:double>>, update_type string, metadata string",
+    "ticker_frames": "received_at timestamp, frame string",
+    "sentiment_messages": "kafka_offset bigint, kafka_ts timestamp, value string",
+    "frontend_batches": "batch_id bigint, received_at timestamp, gateway string, payload string",
+    "logins": "event_id bigint, event_time timestamp, user_id bigint, ip string, user_agent string",
+    "transfers": "event_id bigint, event_time timestamp, user_id bigint, kind string, asset string, amount double, origin string, address string",
+    "otel_log_docs": "received_at timestamp, doc string",
+    "otel_spans": "Timestamp timestamp, time_unix_nano bigint, TraceId string, SpanId string, ParentSpanId string, SpanName string, SpanKind string, ServiceName string, Duration bigint, StatusCode string, StatusMessage string, ResourceAttributes map<string,string>, SpanAttributes map<string,string>",
+    "metric_points": "TimeUnix timestamp, MetricName string, MetricType string, ServiceName string, ResourceAttributes map<string,string>, Attributes map<string,string>, Value double, Count bigint, Sum double, BucketCounts array<bigint>, ExplicitBounds array<double>",
+    "enriched_posts": "kafka_offset bigint, kafka_ts timestamp, value string",
+    "user_accounts": "user_id bigint, name string, segment string, balance double",
+    "collector_inputs": "signal string, tag string, time_unix_nano bigint, record string",
+    "scrape_lines": "scraped_at timestamp, target string, line_no bigint, line string",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.session import use_utc
+from tidewatch.sources.tables import LANDED_TABLES
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the landed Parquet files of ``table`` (``<folder>/<table>*.parquet``) with
     the table's declared schema; files landing later are picked up by later batches."""
     use_utc(spark)
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
+    schema = LANDED_TABLES.get(table) or spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
