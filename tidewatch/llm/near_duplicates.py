@@ -118,57 +118,54 @@ def _candidates(table: pa.Table, blocks: int, threshold: float, most_apart: floa
 
 
 def _grouped(a: np.ndarray, b: np.ndarray, of: np.ndarray, blocks: int) -> pa.Table:
-    """Pairs as one row for each ``a``, class ``of`` the others, and block; ``b`` lists the others."""
+    """Pairs of ``a`` and ``b``, a member of the class ``of``, in a few rows for each block of documents to compare."""
     i, j = (mix(x.view(np.uint64)) % np.uint64(blocks) for x in (a, b))
     order = np.lexsort((b, of, a, j, i))
     a, b, of, i, j = (x[order] for x in (a, b, of, i, j))
-    new = np.append(True, (a[1:] != a[:-1]) | (of[1:] != of[:-1]) | (j[1:] != j[:-1]))[: len(a)]
-    at = np.flatnonzero(new)
-    return pa.table({"i": i[at].astype(np.int64), "j": j[at].astype(np.int64), "a": a[at], "of": of[at],
-                     "b": pa.ListArray.from_arrays(pa.array(np.append(at, len(a)).astype(np.int32)), pa.array(b))})
+    starts = np.flatnonzero(np.append(True, (i[1:] != i[:-1]) | (j[1:] != j[:-1]))[: len(a)] | (np.arange(len(a)) % _PAIRS_A_ROW == 0))
+    ends = pa.array(np.append(starts, len(a)).astype(np.int32))
+    return pa.table({"i": i[starts].astype(np.int64), "j": j[starts].astype(np.int64), **{k: pa.ListArray.from_arrays(ends, pa.array(x)) for k, x in (("a", a), ("of", of), ("b", b))}})
 
 
 def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents whose sets each block needs."""
     for batch in batches:
-        i, j, a = (batch.column(c).to_numpy() for c in "ija")
-        lengths = np.diff(batch.column("b").offsets.to_numpy())
-        rows = np.concatenate([np.stack([i, j, a]), np.stack([np.repeat(i, lengths), np.repeat(j, lengths), batch.column("b").flatten().to_numpy()])], axis=1)
-        rows = np.unique(rows, axis=1) if rows.size else rows
+        lengths = np.diff(batch.column("a").offsets.to_numpy())
+        i, j = (np.tile(np.repeat(batch.column(c).to_numpy(), lengths), 2) for c in "ij")
+        docs = np.concatenate([batch.column(c).flatten().to_numpy() for c in "ab"])
+        rows = np.unique(np.stack([i, j, docs]), axis=1) if len(docs) else np.zeros((3, 0), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["i", "j", "doc_id"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """A link from each ``a`` to one near member of a class, if there is any.  Rows come block by block: first the sets that
-    the block needs (``b`` is null), then its pairs."""
-    block, sets, last, tried, linked = None, {}, None, set(), False
+    the block needs (``doc_id`` is not null), then its pairs."""
+    block, sets, tried, linked = None, {}, set(), set()
     for batch in batches:
         near = []
-        for at, (i, j, a, of, others) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j", "a", "of", "b")))):
-            if block != (i, j):
-                block, sets = (i, j), {}
-            if others is None:
-                sets[a] = np.frombuffer(batch.column("members")[at].as_py(), np.uint32)
+        for at, key in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j")))):
+            if block != key:
+                block, sets, tried, linked = key, {}, set(), set()
+            doc_id = batch.column("doc_id")[at].as_py()
+            if doc_id is not None:
+                sets[doc_id] = np.frombuffer(batch.column("members")[at].as_py(), np.uint32)
                 continue
-            if last != (i, j, a, of):
-                last, tried, linked = (i, j, a, of), set(), False
-            for b in others:
-                if linked:
-                    break
-                if b in tried:
+            for a, of, b in zip(*(batch.column(c)[at].values.to_pylist() for c in ("a", "of", "b"))):
+                if (a, of) in linked or (a, b) in tried:
                     continue
-                tried.add(b)
+                tried.add((a, b))
                 both = np.concatenate((sets[a], sets[b]))
                 both.sort(kind="stable")
                 common = np.count_nonzero(both[1:] == both[:-1])
                 if common and common >= threshold * (len(both) - common) - 1e-9:
                     near.append((a, b))
-                    linked = True
+                    linked.add((a, of))
         a, b = zip(*near) if near else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-_GROUPED = "i long, j long, a long, of long, b array<long>"
+_PAIRS_A_ROW = 1 << 16
+_GROUPED = "i long, j long, a array<long>, of array<long>, b array<long>"
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 32, rows: int = 5) -> DataFrame:
@@ -206,10 +203,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
         """Candidates are compared in blocks of about 1024 x 1024 documents, so a set travels once per block and not once per pair."""
         candidates = stored(candidates, "pairs")
         needed = candidates.mapInArrow(_needed, "i long, j long, doc_id long").distinct().join(sets, "doc_id")
-        none = F.lit(None)
-        rows = needed.select("i", "j", F.col("doc_id").alias("a"), none.cast("long").alias("of"), none.cast("array<long>").alias("b"), "members").unionByName(
-            candidates.withColumn("members", none.cast("binary")))
-        rows = rows.repartition("i", "j").sortWithinPartitions("i", "j", F.col("b").isNotNull(), "a", "of")
+        rows = needed.unionByName(candidates, allowMissingColumns=True).repartition("i", "j").sortWithinPartitions("i", "j", F.col("doc_id").isNull())
         return stored(rows.mapInArrow(lambda b: _similar(b, threshold), "a long, b long"), "similar")
 
     def with_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
