@@ -165,6 +165,15 @@ def test_streamed_alerts_equal_the_batch_rules(spark, sf0001, tmp_path):
     assert sorted(read_alerts(spark, str(tmp_path / "out")).collect()) == sorted(want)
 
 
+def test_streamed_alerts_read_tables_that_landed_as_folders(spark, sf0001, tmp_path):
+    from tidewatch.streaming.alerts import WINDOW_RULES, stream_alerts
+
+    for feed in ("logins", "transfers", *(feed for feed, _, _ in WINDOW_RULES.values())):
+        spark.read.parquet(f"{sf0001}/{feed}.parquet").repartition(2).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    want = stream_alerts(spark, sf0001).collect()
+    assert want and sorted(stream_alerts(spark, str(tmp_path)).collect()) == sorted(want)
+
+
 def test_streamed_withdrawals_up_to_an_hour_after_a_new_ip(spark, tmp_path):
     from tidewatch.streaming.alerts import start_new_ip_alerts
 
