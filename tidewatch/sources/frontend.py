@@ -54,12 +54,3 @@ def decode_actions(batches: DataFrame) -> DataFrame:
 def ingest_frontend_actions(batches: DataFrame) -> DataFrame:
     """The frontend_actions rows: accepted actions, event type lower-cased."""
     return decode_actions(batches).filter(F.col("reject_reason").isNull()).select(*ACTION_COLUMNS)
-
-
-def stored_actions(batches: DataFrame) -> DataFrame:
-    """The same with ``batch_id``, by which a batch that lands again later is known."""
-    return decode_actions(batches).filter(F.col("reject_reason").isNull()).select(*ACTION_COLUMNS, "batch_id")
-
-
-def action_rejects(batches: DataFrame) -> DataFrame:
-    return decode_actions(batches).filter(F.col("reject_reason").isNotNull()).select("batch_id", "received_at", "raw", "reject_reason")

@@ -89,17 +89,18 @@ def ingest_orders(raw: DataFrame) -> DataFrame:
     return decode_order_messages(raw).filter(F.col("reject_reason").isNull()).select(*ORDER_COLUMNS)
 
 
-def stored_orders(raw: DataFrame) -> DataFrame:
-    """Rows for the stored orders table: also the topic, and an identity that all copies of a message share."""
-    return decode_order_messages(raw).filter(F.col("reject_reason").isNull()).select(
-        *ORDER_COLUMNS, "topic", message_identity(F.col("topic"), F.col("value")).alias("message"))
+#: Columns of the stored orders table.
+STORED_COLUMNS = [*ORDER_COLUMNS, "topic", "message"]
 
 
-def rejected_orders(raw: DataFrame) -> DataFrame:
-    """Quarantine rows: the untouched message with its offset and a reason."""
-    return decode_order_messages(raw).filter(F.col("reject_reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", "reject_reason"
-    )
+def identified_orders(raw: DataFrame) -> DataFrame:
+    """Every message decoded, with ``message``, an identity that all its copies share."""
+    return decode_order_messages(raw).withColumn("message", message_identity(F.col("topic"), F.col("value")))
+
+
+def stored_orders(raw: DataFrame) -> DataFrame:
+    """Rows for the stored orders table."""
+    return identified_orders(raw).filter(F.col("reject_reason").isNull()).select(*STORED_COLUMNS)
 
 
 def message_identity(topic: Column, value: Column) -> Column:

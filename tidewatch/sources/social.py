@@ -113,7 +113,3 @@ def decode_enriched_posts(raw: DataFrame) -> DataFrame:
 def ingest_social_buzz(raw: DataFrame) -> DataFrame:
     """The social_buzz rows: accepted messages, one row per message (no dedupe)."""
     return decode_enriched_posts(raw).where("reject_reason IS NULL").select(*BUZZ_COLUMNS)
-
-
-def buzz_rejects(raw: DataFrame) -> DataFrame:
-    return decode_enriched_posts(raw).where("reject_reason IS NOT NULL").select(*raw.columns, "reject_reason")

@@ -64,7 +64,3 @@ def decode_tick_items(frames: DataFrame) -> DataFrame:
 def ingest_ticks(frames: DataFrame) -> DataFrame:
     """market_ticks rows from landed frames; volumes are 24-hour figures and must not be summed."""
     return decode_tick_items(frames).filter(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
-
-
-def tick_rejects(frames: DataFrame) -> DataFrame:
-    return decode_tick_items(frames).filter(F.col("reject_reason").isNotNull()).select("received_at", "payload", "reject_reason")
