@@ -57,3 +57,20 @@ def test_case_files_hold_whole_days_with_alerts_only(spark, sf0001):
         times[user, time.date()].append(time)
     want = Counter((u, t.date(), 1 + sum(x < t for x in times[u, t.date()]), t, *rest) for u, t, *rest in events)
     assert Counter(map(tuple, users.alert_case_files(spark, sf0001).collect())) == want and cases
+
+
+def test_case_files_decode_each_order_once(spark, sf0001, monkeypatch):
+    decoded, read = spark.sparkContext.accumulator(0), risk.read_table
+
+    def counted(batches):
+        for batch in batches:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    def read_counted(spark, data_dir, name):
+        rows = read(spark, data_dir, name)
+        return rows.mapInArrow(counted, rows.schema) if name == "order_messages" else rows
+
+    monkeypatch.setattr(risk, "read_table", read_counted)
+    assert users.alert_case_files(spark, sf0001).count()
+    assert decoded.value == read(spark, sf0001, "order_messages").count()

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.stored import stored
 from tidewatch.operators.sessions import gap_parts
 from tidewatch.plans import accounts, logs, market, risk, social
 from tidewatch.session import checkpoint_root, scratch_path
@@ -39,15 +40,19 @@ def merge_alerts(*findings: DataFrame) -> DataFrame:
     return merged.select(alert_id(*[F.col(c) for c in ALERT_KEY]).alias("alert_id"), *ALERT_KEY, "value")
 
 
-def rule_findings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Findings of every alert rule, in the alert layout.
+def decoded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order events, decoded once and stored with the columns that rules and case files read."""
+    return stored(risk.order_events(spark, data_dir).select(
+        "topic", "userId", "timestamp", "symbol", "enginePrice", "engineAmount", "fee", "marginAmount", "leverage"), "orders")
 
-    Orders feed four rules and their daily profile three, so both are stored once, with the columns that rules read.
+
+def rule_findings(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> list[DataFrame]:
+    """Findings of every alert rule, in the alert layout; ``orders`` may bring the :func:`decoded_orders`.
+
+    Orders feed four rules and their daily profile three, so both are stored once.
     """
-    checkpoint_root(spark)
-    orders = risk.order_events(spark, data_dir).select(
-        "topic", "userId", "timestamp", "symbol", "enginePrice", "engineAmount", "fee", "marginAmount", "leverage").checkpoint()
-    profile = risk.risk_profile(orders).checkpoint()
+    orders = orders or decoded_orders(spark, data_dir)
+    profile = stored(risk.risk_profile(orders), "profile")
     trades, user_orders = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "user_orders")
     per_trade = market.self_trading(trades, user_orders).groupBy("trade_id", "user_id").agg(
         F.min("event_time").alias("event_time"), F.max("quantity").alias("quantity")
@@ -65,9 +70,9 @@ def rule_findings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
-def union_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_alerts(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """All rule outputs merged into one alert table."""
-    return merge_alerts(*rule_findings(spark, data_dir))
+    return merge_alerts(*rule_findings(spark, data_dir, orders))
 
 
 def scheduled_findings(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.stored import stored
 from tidewatch.operators.ranking import position_within
 from tidewatch.plans import accounts, alerts, frontend, market, risk
 from tidewatch.session import scratch_path
@@ -70,15 +71,15 @@ def case_files(found: DataFrame, events: DataFrame) -> DataFrame:
     return position_within(told.unionByName(days), ["user_id", "day"], "event_time").select("user_id", "day", "position", "event_time", "kind", "subject", "amount")
 
 
-def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, fills, logins, transfers and browser actions of all users in one layout."""
+def user_events(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    """Orders, fills, logins, transfers and browser actions of all users in one layout; ``orders`` may bring decoded ones."""
     def events(rows: DataFrame, kind: str | Column, subject: str, amount: str | None, user: str = "user_id", time: str = "event_time") -> DataFrame:
         return rows.select(F.col(user).alias("user_id"), F.col(time).alias("event_time"), (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
                            F.col(subject).alias("subject"), (F.col(amount) if amount else F.lit(None)).cast("double").alias("amount"))
 
     legs = market.owned_legs(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "user_orders"), "inner")
     return reduce(DataFrame.unionByName, [
-        events(risk.order_events(spark, data_dir), F.when(F.col("topic") == CREATE_TOPIC, "create").otherwise("cancel"), "symbol", "engineAmount", "userId", "timestamp"),
+        events(orders or risk.order_events(spark, data_dir), F.when(F.col("topic") == CREATE_TOPIC, "create").otherwise("cancel"), "symbol", "engineAmount", "userId", "timestamp"),
         events(legs, "fill", "symbol", "quantity"),
         events(read_table(spark, data_dir, "logins").dropDuplicates(["event_id"]), "login", "ip", None),
         events(ingest_transfers(read_table(spark, data_dir, "transfers")), F.col("kind"), "asset", "amount"),
@@ -88,7 +89,8 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a user did on a day with an alert, in order of time."""
-    return case_files(alerts.union_alerts(spark, data_dir), user_events(spark, data_dir))
+    orders = alerts.decoded_orders(spark, data_dir)
+    return case_files(stored(alerts.union_alerts(spark, data_dir, orders), "alerts"), user_events(spark, data_dir, orders))
 
 
 #: Features of the risk model; counts and sums enter by their logarithm.
