@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from tidewatch.llm.near_duplicates import near_duplicate_classes
+import numpy as np
+import pyarrow as pa
+
+from tidewatch.llm.near_duplicates import _grouped, _needed, near_duplicate_classes
 
 
 def test_classes_equal_brute_force_with_two_large_groups(spark):
@@ -33,3 +36,11 @@ def test_classes_equal_brute_force_with_two_large_groups(spark):
                 lowest = [low if x == high else x for x in lowest]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(lowest))
+
+
+def test_sets_travel_to_few_blocks_when_few_documents_ask():
+    """Ten documents against 5,000 members of a class need each member's set once."""
+    asks, members = np.repeat(np.arange(10), 5000), np.tile(np.arange(100, 5100), 10)
+    pairs = _grouped(asks, members, np.full(len(asks), 100), (1, 5))
+    needed = pa.Table.from_batches(_needed(iter(pairs.combine_chunks().to_batches())))
+    assert needed.num_rows == 10 * 5 + 5000

@@ -93,7 +93,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
                 [part.column("doc_id"), pa.array([x.tobytes() for x in np.split(value, ends[:-1])], pa.binary())], names=["doc_id", "members"])
 
 
-def _candidates(table: pa.Table, blocks: int, threshold: float, most_apart: float) -> pa.Table:
+def _candidates(table: pa.Table, blocks: tuple[int, int], threshold: float, most_apart: float) -> pa.Table:
     """For each document that is not of its band's main class: the members of each other class that may be near, by blocks to compare.
 
     ``table`` has whole groups of one part of such documents (``asks``) and one part of all members of a band.
@@ -117,9 +117,9 @@ def _candidates(table: pa.Table, blocks: int, threshold: float, most_apart: floa
     return _grouped(a, b, of, blocks)
 
 
-def _grouped(a: np.ndarray, b: np.ndarray, of: np.ndarray, blocks: int) -> pa.Table:
+def _grouped(a: np.ndarray, b: np.ndarray, of: np.ndarray, blocks: tuple[int, int]) -> pa.Table:
     """Pairs of ``a`` and ``b``, a member of the class ``of``, in a few rows for each block of documents to compare."""
-    i, j = (mix(x.view(np.uint64)) % np.uint64(blocks) for x in (a, b))
+    i, j = (mix(x.view(np.uint64)) % np.uint64(n) for x, n in zip((a, b), blocks))
     order = np.lexsort((b, of, a, j, i))
     a, b, of, i, j = (x[order] for x in (a, b, of, i, j))
     starts = np.flatnonzero(np.append(True, (i[1:] != i[:-1]) | (j[1:] != j[:-1]))[: len(a)] | (np.arange(len(a)) % _PAIRS_A_ROW == 0))
@@ -197,7 +197,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
     wanted = members.select("doc_id").distinct()
     sets = stored(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda b: _numbered(b, shingle), "doc_id long, members binary"), "candidates")
 
-    blocks = wanted.count() // 1024 + 1
+    blocks = (wanted.count() // 1024 + 1,) * 2
 
     def verified(candidates: DataFrame) -> DataFrame:
         """Candidates are compared in blocks of about 1024 x 1024 documents, so a set travels once per block and not once per pair."""
@@ -228,9 +228,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
     there = open_members.select(*columns, part(parts).alias("other"), spread(parts, "part"), F.lit(False).alias("asks"))
     components = bands * rows
     most_apart = components * (1 - threshold) + 5 * math.sqrt(components * (1 - threshold) * (threshold + 0.5))
-    tasks = F.lit(open_members.count() // 16384 + 1)
+    few = F.approx_count_distinct
+    n, *compared = open_members.agg(F.count("*"), few(F.when(F.col("component") != F.col("main"), F.col("doc_id"))), few("doc_id")).first()
+    tasks, open_blocks = F.lit(n // 16384 + 1), tuple(c // 1024 + 1 for c in compared)  # few documents ask, so each set travels to few blocks
     more = verified(asking.unionByName(there).groupBy(F.pmod(F.xxhash64("band", "part", "other"), tasks)).applyInArrow(
-        lambda t: _candidates(t, blocks, threshold, most_apart), _GROUPED))
+        lambda t: _candidates(t, open_blocks, threshold, most_apart), _GROUPED))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
