@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +30,11 @@ from tokenizers import Tokenizer
 from tidewatch.llm.stored import stored
 
 _MOST_REMEMBERED = 1 << 19
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+#: Characters outside long-settled scripts, and the sigma, whose lower case depends on its place in Python only.
+_UNSURE = re.compile("[^\\0-\u02ff\u0370-\u0377\u0384-\u03a1\u03a4-\u0482\u048a-\u052f\u0e01-\u0e3a\u1ea0-\u1ef9\u2000-\u206f\u20ac\u3000-\u3029\u3041-\u3096\u30a1-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
+#: The letters by which byte-level vocabularies write bytes that are not printable.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate((*range(33), *range(127, 161), 173))}
 
 
 class WordIds(dict):
@@ -40,18 +48,26 @@ class WordIds(dict):
         self.special = [t["content"] for t in spec["added_tokens"]]
         split = [p for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
         self.words = regex.compile(split[0]["pattern"]["Regex"]) if split else None
+        self.lowers = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] and spec["normalizer"]["normalizers"][1] == _ONE_SPACE
+        self.model = self.tokenizer.model if split and [p["type"] for p in spec["pre_tokenizer"]["pretokenizers"]] == ["Split", "ByteLevel"] else None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _MOST_REMEMBERED:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.model and not _UNSURE.search(word):  # such a word would be neither split nor changed again
+            found = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = ids = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, word by word; texts that spell a special token go through the tokenizer at once."""
         if self.words is None or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, self.words.findall(self.tokenizer.normalizer.normalize_str(text))))
+        easy = self.lowers and (text.isascii() or not _UNSURE.search(text) and unicodedata.is_normalized("NFC", text))
+        plain = text.lower() if easy else self.tokenizer.normalizer.normalize_str(text)
+        return b"".join(map(self.__getitem__, self.words.findall(plain)))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], name: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
