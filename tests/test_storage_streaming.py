@@ -192,6 +192,20 @@ def test_streamed_withdrawals_up_to_an_hour_after_a_new_ip(spark, tmp_path):
     assert [(r.entity_id, r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("7", 5001.0)]
 
 
+def test_streamed_join_keeps_its_state_in_few_partitions(spark, sf0001, tmp_path):
+    from tidewatch.streaming.alerts import start_new_ip_alerts
+
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = start_new_ip_alerts(spark, sf0001, str(tmp_path / "out"), str(tmp_path / "cp"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert {state["numShufflePartitions"] for progress in query.recentProgress for state in progress["stateOperators"]} == {16}
+
+
 def test_streaming_first_seen_ips_equal_batch(spark, sf001, tmp_path):
     from tidewatch.plans.accounts import first_seen
     from tidewatch.streaming.logins import first_seen_stream

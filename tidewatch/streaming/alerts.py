@@ -18,7 +18,7 @@ from tidewatch.plans.alerts import ALERT_COLUMNS, ALERT_KEY, as_alerts, merge_al
 from tidewatch.plans.logs import warn_or_worse, warnings_per_window
 from tidewatch.plans.risk import velocity
 from tidewatch.plans.social import buzz, buzz_spikes
-from tidewatch.session import scratch_path
+from tidewatch.session import few_state_partitions, scratch_path
 from tidewatch.sources import social
 from tidewatch.sources.orders import stored_orders
 from tidewatch.sources.otlp import ingest_otlp_logs
@@ -81,7 +81,8 @@ def start_new_ip_alerts(spark: SparkSession, landing: str, path: str, checkpoint
 
     pairs = withdrawals_after_login(landed_stream(spark, landing, "logins"), landed_stream(spark, landing, "transfers"))
     writer = pairs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with few_state_partitions(spark):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_alert_streams(spark: SparkSession, landing: str, path: str, checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
