@@ -127,6 +127,28 @@ def _grouped(a: np.ndarray, b: np.ndarray, of: np.ndarray, blocks: tuple[int, in
     return pa.table({"i": i[starts].astype(np.int64), "j": j[starts].astype(np.int64), **{k: pa.ListArray.from_arrays(ends, pa.array(x)) for k, x in (("a", a), ("of", of), ("b", b))}})
 
 
+def _merged(batches: Iterator[pa.RecordBatch], blocks: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """Each pair once, however many bands have found it.  Rows come block by block."""
+    def distinct(parts: list[np.ndarray]) -> np.ndarray:
+        pairs = np.concatenate(parts, axis=1)
+        pairs = pairs[:, np.lexsort(pairs)]
+        return pairs[:, np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))]
+
+    block, parts, n = None, [], 0
+    for batch in batches:
+        for at, key in enumerate(zip(*(batch.column(c).to_pylist() for c in ("i", "j")))):
+            if block != key and parts:
+                yield from _grouped(*distinct(parts), blocks).to_batches()
+                parts, n = [], 0
+            block = key
+            parts.append(np.stack([batch.column(c)[at].values.to_numpy() for c in ("a", "b", "of")]))
+            n += parts[-1].shape[1]
+            if n > _PAIRS_A_BLOCK:
+                parts, n = [distinct(parts)], 0
+    if parts:
+        yield from _grouped(*distinct(parts), blocks).to_batches()
+
+
 def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents whose sets each block needs."""
     for batch in batches:
@@ -165,6 +187,7 @@ def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 _PAIRS_A_ROW = 1 << 16
+_PAIRS_A_BLOCK = 1 << 20
 _GROUPED = "i long, j long, a array<long>, of array<long>, b array<long>"
 
 
@@ -231,8 +254,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle: int
     few = F.approx_count_distinct
     n, *compared = open_members.agg(F.count("*"), few(F.when(F.col("component") != F.col("main"), F.col("doc_id"))), few("doc_id")).first()
     tasks, open_blocks = F.lit(n // 16384 + 1), tuple(c // 1024 + 1 for c in compared)  # few documents ask, so each set travels to few blocks
-    more = verified(asking.unionByName(there).groupBy(F.pmod(F.xxhash64("band", "part", "other"), tasks)).applyInArrow(
-        lambda t: _candidates(t, open_blocks, threshold, most_apart), _GROUPED))
+    candidates = asking.unionByName(there).groupBy(F.pmod(F.xxhash64("band", "part", "other"), tasks)).applyInArrow(
+        lambda t: _candidates(t, open_blocks, threshold, most_apart), _GROUPED)
+    more = verified(candidates.repartition("i", "j").sortWithinPartitions("i", "j").mapInArrow(lambda b: _merged(b, open_blocks), _GROUPED))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
